@@ -290,6 +290,68 @@ def cross_month_ids(raw: DataFrame, files: DataFrame) -> DataFrame:
     return per.select(KEY, "period_count", label("_lo").alias("first_period"), label("_hi").alias("last_period"), "row_count")
 
 
+def _duck_part(c: str) -> str:
+    text = f"strftime({c}, '%Y-%m-%d %H:%M:%S.%f')" if c == "timestamp" else c
+    return f"CASE WHEN {c} IS NULL THEN '~' ELSE CAST(length({text}) AS VARCHAR) || ':' || {text} END"
+
+
+_DUCK_DIGEST = "md5(" + " || ".join(_duck_part(c) for c in STAGED_COLUMNS) + ")"
+
+# Every period's clean batch (latest revision of each path), as the monthly
+# load computes it, with a flag for re-keyed rows.
+CLEAN_BATCHES_SQL = f"""
+WITH f AS (SELECT * FROM landing_files l WHERE revision = (SELECT MAX(revision) FROM landing_files m WHERE m.path = l.path)),
+p AS (SELECT f.period_year, f.period_month, a.id,
+             CAST(regexp_replace(a.timestamp, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP) AS timestamp,
+             a.email, a.country, a.uri, a.action, a.tags,
+             CASE WHEN a.email IS NULL OR strpos(a.email, '@') = 0 THEN 'NA'
+                  ELSE split_part(split_part(a.email, '@', 2), '.', 1) END AS company
+      FROM activity_raw a JOIN f USING (file_id)),
+m AS (SELECT DISTINCT * FROM p WHERE year(timestamp) = period_year AND month(timestamp) = period_month),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY period_year, period_month, id
+                                   ORDER BY timestamp NULLS LAST, email NULLS LAST, country NULLS LAST, uri NULLS LAST,
+                                            action NULLS LAST, tags NULLS LAST, company NULLS LAST) AS rn,
+             {_DUCK_DIGEST} AS digest
+      FROM m)
+SELECT period_year, period_month,
+       CASE WHEN id IS NULL OR rn = 1 THEN id
+            ELSE substr(digest, 1, 8) || '-' || substr(digest, 9, 4) || '-' || substr(digest, 13, 4) || '-'
+                 || substr(digest, 17, 4) || '-' || substr(digest, 21, 12) END AS id,
+       timestamp, email, country, uri, action, tags, company,
+       (id IS NOT NULL AND rn > 1) AS rekeyed
+FROM k
+"""
+
+MONTHLY_LOAD_SUMMARY_SQL = f"""
+WITH f AS (SELECT * FROM landing_files l WHERE revision = (SELECT MAX(revision) FROM landing_files m WHERE m.path = l.path)),
+lines AS (SELECT f.period_year, f.period_month,
+                 CAST(regexp_replace(a.timestamp, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP) AS ts
+          FROM activity_raw a JOIN f USING (file_id)),
+landed AS (SELECT period_year, period_month, COUNT(*) AS landed_rows,
+                  COUNT(*) FILTER (WHERE year(ts) = period_year AND month(ts) = period_month) AS in_month_rows
+           FROM lines GROUP BY 1, 2),
+b AS ({CLEAN_BATCHES_SQL}),
+rep AS (SELECT period_year, period_month, id FROM b WHERE id IS NOT NULL GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2),
+flags AS (
+  SELECT b.period_year, b.period_month, b.rekeyed,
+         (b.id IS NULL OR b.timestamp IS NULL OR b.email IS NULL OR b.country IS NULL OR b.uri IS NULL OR b.action IS NULL
+          OR b.tags IS NULL OR b.company IS NULL OR length(b.id) > 255 OR length(b.email) > 255 OR length(b.country) > 255
+          OR length(b.uri) > 255 OR length(b.action) > 255 OR length(b.tags) > 255 OR length(b.company) > 255
+          OR rep.id IS NOT NULL) AS invalid
+  FROM b LEFT JOIN rep ON rep.period_year = b.period_year AND rep.period_month = b.period_month AND rep.id = b.id),
+per AS (SELECT period_year, period_month, COUNT(*) AS batch_rows, COUNT(*) FILTER (WHERE rekeyed) AS rekeyed_rows,
+               COUNT(*) FILTER (WHERE invalid) AS invalid_rows
+        FROM flags GROUP BY 1, 2),
+periods AS (SELECT DISTINCT period_year, period_month FROM f)
+SELECT periods.period_year AS year, periods.period_month AS month,
+       COALESCE(landed_rows, 0) AS landed_rows, COALESCE(in_month_rows, 0) AS in_month_rows,
+       COALESCE(in_month_rows, 0) - COALESCE(batch_rows, 0) AS duplicate_rows_dropped,
+       COALESCE(rekeyed_rows, 0) AS rekeyed_rows, COALESCE(batch_rows, 0) AS batch_rows,
+       COALESCE(invalid_rows, 0) AS invalid_rows
+FROM periods LEFT JOIN landed USING (period_year, period_month) LEFT JOIN per USING (period_year, period_month)
+"""
+
+
 def monthly_load_summary(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Audit of every landing period as its monthly load would process it."""
     lines = current_raw_lines(raw, files)

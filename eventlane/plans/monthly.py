@@ -216,7 +216,9 @@ def apply_period_loads(
     batch = clean_lines(lines)
     valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=PERIOD)
     if quarantine_root:
-        bad.write.mode("overwrite").partitionBy(*PERIOD).parquet(quarantine_root.rstrip("/") + "/by_period")
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(
+            quarantine_root.rstrip("/") + "/by_period"
+        )
     ranked = valid.join(load_rank, PERIOD)
     target.upsert(latest_row_per_id(ranked, "load_rank"))
     return target.read()
