@@ -24,10 +24,11 @@ from eventlane.sources.target import TargetTable
 PERIOD = ["period_year", "period_month"]
 
 
-def parse_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed rows in staged column order, keeping the period columns."""
+def parse_lines(lines: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows in staged column order, keeping the period (and ``keep``) columns."""
     return lines.select(
         *PERIOD,
+        *keep,
         F.col("id"),
         parse_timestamp("timestamp", strict).alias("timestamp"),
         "email",
@@ -39,21 +40,24 @@ def parse_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def clean_lines(lines: DataFrame, strict: bool = True, flag: str | None = None) -> DataFrame:
+def clean_lines(
+    lines: DataFrame, strict: bool = True, flag: str | None = None, load_cols: tuple[str, ...] = ()
+) -> DataFrame:
     """Landed text lines (with their file's period) -> clean staged rows per period.
 
     Parses timestamps (ISO 8601, offset dropped), keeps rows of the file's own
     month, derives the company, drops exact copies (all eight columns, nulls
     equal) and gives every colliding id but the first (by the staged columns,
     nulls last) a content-derived id.  Collisions are judged within a period
-    only.  The period columns are kept.
+    (and within each ``load_cols`` group, when one line set feeds several
+    loads) only.  The period and ``load_cols`` columns are kept.
     """
-    parsed = parse_lines(lines, strict)
+    parsed = parse_lines(lines, strict, load_cols)
     in_month = parsed.where(
         (F.year("timestamp") == F.col("period_year")) & (F.month("timestamp") == F.col("period_month"))
     )
     deduped = drop_true_duplicates(in_month)
-    return rekey_id_collisions(deduped, STAGED_COLUMNS, group=PERIOD, key=KEY, flag=flag)
+    return rekey_id_collisions(deduped, STAGED_COLUMNS, group=[*load_cols, *PERIOD], key=KEY, flag=flag)
 
 
 def month_files(files: DataFrame, year: int, month: int) -> DataFrame:
@@ -203,6 +207,7 @@ def apply_period_loads(
     load_rank: DataFrame,
     target: TargetTable,
     quarantine_root: str | None,
+    load_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Apply many monthly loads in one publish, equal to applying them one by one.
 
@@ -211,15 +216,18 @@ def apply_period_loads(
     batch does not depend on the target, so the target after the sequence is:
     every id's row from the last load whose valid rows contain it, and the
     old row for ids no load validly carries.  Invalid rows are quarantined per
-    period and never replace anything.
+    period and never replace anything.  When the same month is loaded more
+    than once with different files (daily runs), ``load_cols`` names the extra
+    column that tells those loads apart; ``load_rank`` is then keyed by it too.
     """
-    batch = clean_lines(lines)
-    valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=PERIOD)
+    group = [*load_cols, *PERIOD]
+    batch = clean_lines(lines, load_cols=tuple(load_cols))
+    valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=group)
     if quarantine_root:
         bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(
             quarantine_root.rstrip("/") + "/by_period"
         )
-    ranked = valid.join(load_rank, PERIOD)
+    ranked = valid.join(load_rank, group)
     target.upsert(latest_row_per_id(ranked, "load_rank"))
     return target.read()
 

@@ -213,21 +213,23 @@ def entry_exit_pages(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 def uri_pagerank(
     events: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_iterations: int = 200,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """PageRank of uris over the navigation graph weighted by transition counts.
 
     Power iteration as DataFrame joins: each step joins the current ranks to
     the weighted edge list (one row per distinct uri pair, not per event) and
     sums contributions per target.  Mass of nodes without out-edges is spread
-    evenly.  Iteration stops when the L1 change falls below ``tolerance``.
-    Lineage is cut with a reliable ``checkpoint()`` into the shared checkpoint
-    folder every few steps, so a lost executor recomputes at most a few steps.
+    evenly.  One small aggregation per step yields both the L1 change and the
+    next step's dangling mass; iteration stops when the change falls below
+    ``tolerance``.  Lineage is cut with a reliable ``checkpoint()`` into the
+    shared checkpoint folder every few steps, so a lost executor recomputes
+    at most a few steps.
     """
     spark = events.sparkSession
-    shared_dir(spark)  # make sure reliable checkpoints have a shared home
+    shared_dir(spark)  # reliable checkpoints need a shared home
     edges = navigation_transitions(events).select(
         F.col("from_uri").alias("src"), F.col("to_uri").alias("dst"), F.col("transition_count").alias("w")
     )
@@ -241,13 +243,14 @@ def uri_pagerank(
         .select("uri", F.coalesce("_has_out", F.lit(False)).alias("has_out"))
         .checkpoint()
     )
-    n = nodes.count()
+    stats = nodes.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), 1))).first()
+    n, n_dangling = stats[0], stats[1]
     if n == 0:
         return nodes.select("uri", F.lit(0.0).alias("pagerank"))
     ranks = nodes.select("uri", "has_out", F.lit(1.0 / n).alias("pr"))
+    dangling = n_dangling / n
     held = None
     for i in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("pr")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             norm.join(ranks.select(F.col("uri").alias("src"), "pr"), "src")
@@ -261,11 +264,14 @@ def uri_pagerank(
             F.col("pr").alias("_old"),
         )
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("pr") - F.col("_old")))).first()[0]
+        step = new.agg(
+            F.sum(F.abs(F.col("pr") - F.col("_old"))), F.sum(F.when(~F.col("has_out"), F.col("pr")))
+        ).first()
         if held is not None:
             held.unpersist()
         held = new
         ranks = new.drop("_old")
-        if delta is not None and delta < tolerance:
+        dangling = step[1] or 0.0
+        if step[0] is not None and step[0] < tolerance:
             break
     return ranks.select("uri", F.col("pr").alias("pagerank"))
