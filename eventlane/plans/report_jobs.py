@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlane.reports import approx, navigation, ranking, tags, users, volume
+from eventlane.reports import approx, models, navigation, ranking, tags, users, volume
 from eventlane.sources.tables import activity_store
 
 
@@ -230,3 +230,13 @@ def approx_events_per_user_quantiles(spark: SparkSession, folder: str, **params)
 def sample_events_by_month(spark: SparkSession, folder: str, **params) -> DataFrame:
     """``reports.approx.sample_events_by_month`` over the folder's target table."""
     return approx.sample_events_by_month(activity_store(spark, folder), **params)
+
+
+def volume_forecast(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """``reports.models.volume_forecast`` over the folder's target table."""
+    return models.volume_forecast(activity_store(spark, folder), **params)
+
+
+def user_segments(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """``reports.models.user_segments`` over the folder's target table."""
+    return models.user_segments(activity_store(spark, folder), **params)
