@@ -21,6 +21,13 @@ _RN = "__rn"
 _RN_DESC = "__rn_desc"
 
 
+def _join_bucket(left: DataFrame, right: DataFrame, user: str) -> DataFrame:
+    """Left join on (user, bucket); a null user matches a null user, as in a window."""
+    r = right.withColumnRenamed(user, "__r_user").withColumnRenamed(BUCKET, "__r_bucket")
+    cond = left[user].eqNullSafe(r["__r_user"]) & (left[BUCKET] == r["__r_bucket"])
+    return left.join(r, cond, "left").drop("__r_user", "__r_bucket")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (zone-less timestamps)."""
     return F.timestamp_diff("MICROSECOND", start, end)
@@ -48,34 +55,39 @@ def with_previous(
     """
     ts = order[0]
     within = Window.partitionBy(user, BUCKET).orderBy(*order)
-    within_desc = Window.partitionBy(user, BUCKET).orderBy(*[F.col(c).desc() for c in order])
-    b = (
-        df.withColumn(BUCKET, _bucket(ts, grain))
-        .withColumn(_RN, F.row_number().over(within))
-        .withColumn(_RN_DESC, F.row_number().over(within_desc))
-    )
-    carried = sorted(set(values) | set(order))
-    # The last `depth` events of every (user, bucket): at most depth rows each,
-    # gathered into one small array per bucket.
-    tails = (
-        b.where(F.col(_RN_DESC) <= depth)
-        .groupBy(user, BUCKET)
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct(F.col(_RN).alias("pos"), *[F.col(c) for c in carried]))
-            ).alias("tail")
+    base = df.withColumn(BUCKET, _bucket(ts, grain))
+    b = base.withColumn(_RN, F.row_number().over(within))
+    carried = list(order) + [v for v in values if v not in order]
+    event = F.struct(*[F.col(c).alias(c) for c in carried])
+    by_bucket = Window.partitionBy(user).orderBy(BUCKET)
+    if depth == 1:
+        # The last event of every (user, bucket) is a max over a struct that
+        # leads with the ordering columns: a map-side-combined aggregation,
+        # so only one row per (user, bucket) per task is shuffled.
+        last = base.groupBy(user, BUCKET).agg(F.max(event).alias("_last"))
+        prev_last = F.lag("_last").over(by_bucket)
+        halo = last.select(
+            user, BUCKET, F.when(prev_last.isNotNull(), F.array(prev_last)).alias("halo")
         )
-    )
-    # For each bucket, the tails of up to `depth` preceding non-empty buckets,
-    # newest last.  One row per (user, bucket), so this window stays small even
-    # for the busiest user.
-    by_bucket = Window.partitionBy(user).orderBy(BUCKET).rowsBetween(-depth, -1)
-    halo = tails.select(
-        user,
-        BUCKET,
-        F.flatten(F.collect_list("tail").over(by_bucket)).alias("halo"),
-    )
-    out = b.join(halo, [user, BUCKET], "left")
+    else:
+        # The last `depth` events of every (user, bucket), newest last,
+        # gathered into one small array per bucket.
+        within_desc = Window.partitionBy(user, BUCKET).orderBy(*[F.col(c).desc() for c in order])
+        tails = (
+            base.withColumn(_RN_DESC, F.row_number().over(within_desc))
+            .where(F.col(_RN_DESC) <= depth)
+            .groupBy(user, BUCKET)
+            .agg(F.sort_array(F.collect_list(event)).alias("tail"))
+        )
+        # For each bucket, the tails of up to `depth` preceding non-empty
+        # buckets.  One row per (user, bucket), so this window stays small
+        # even for the busiest user.
+        halo = tails.select(
+            user,
+            BUCKET,
+            F.flatten(F.collect_list("tail").over(by_bucket.rowsBetween(-depth, -1))).alias("halo"),
+        )
+    out = _join_bucket(b, halo, user)
     for k in range(1, depth + 1):
         # Within the bucket: lag k.  Otherwise the (k - rn + 1)-th element from
         # the end of the halo (the previous buckets' tails, newest last).
@@ -92,7 +104,7 @@ def with_previous(
         out = out.withColumn(f"has_prev{k}", exists)
         for v in values:
             out = out.withColumn(f"prev{k}_{v}", F.when(F.col(f"has_prev{k}"), prev[v]))
-    return out.drop("halo", _RN, _RN_DESC, BUCKET)
+    return out.drop("halo", _RN, BUCKET)
 
 
 def consecutive_pairs(
@@ -151,7 +163,7 @@ def sessionize(
         F.max("__last_start_bucket").over(earlier).alias("__start_before"),
     )
     return (
-        local.join(carry, [user, BUCKET], "left")
+        _join_bucket(local, carry, user)
         .withColumn("session_number", (F.col("__n_before") + F.col("__n_local")).cast("int"))
         .withColumn("session_start", F.coalesce(F.col("__start_local"), F.col("__start_before")))
         .drop("__start", "__n_local", "__start_local", "__n_before", "__start_before", BUCKET)
