@@ -14,6 +14,7 @@ from eventlane.functions import month_index, parse_timestamp, period_label
 from eventlane.operators import constraints, duplicates
 from eventlane.plans.monthly import PERIOD, clean_lines
 from eventlane.schema import KEY, MAX_TEXT_LENGTH, RAW_COLUMNS, STAGED_COLUMNS, TARGET_COLUMNS
+from eventlane.session import materialize
 from eventlane.sources.tables import current_raw_lines, latest_files
 
 ROW_ID = ["file_id", "line_no"]
@@ -362,7 +363,7 @@ def monthly_load_summary(raw: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy(*PERIOD)
         .agg(F.count(F.lit(1)).alias("in_month_rows"))
     )
-    batch = clean_lines(lines, flag="_rekeyed")
+    batch = materialize(clean_lines(lines, flag="_rekeyed"), "load-summary")
     valid, _ = constraints.split_valid(batch.drop("_rekeyed"), STAGED_COLUMNS, KEY, group=PERIOD)
     per_batch = batch.groupBy(*PERIOD).agg(
         F.count(F.lit(1)).alias("batch_rows"), F.count(F.when(F.col("_rekeyed"), 1)).alias("rekeyed_rows")

@@ -16,6 +16,7 @@ from eventlane.functions import company_from_email, month_index, parse_timestamp
 from eventlane.operators.constraints import check_columns, split_valid
 from eventlane.operators.duplicates import drop_true_duplicates, rekey_id_collisions
 from eventlane.schema import KEY, STAGED_COLUMNS, TARGET_COLUMNS
+from eventlane.session import materialize
 from eventlane.sources.landing import read_landed
 from eventlane.sources.staging import read_staged, write_staged
 from eventlane.sources.tables import latest_files
@@ -221,7 +222,7 @@ def apply_period_loads(
     column that tells those loads apart; ``load_rank`` is then keyed by it too.
     """
     group = [*load_cols, *PERIOD]
-    batch = clean_lines(lines, load_cols=tuple(load_cols))
+    batch = materialize(clean_lines(lines, load_cols=tuple(load_cols)), "clean-batch")
     valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=group)
     if quarantine_root:
         bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(

@@ -47,3 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/eventlane-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where one intermediate feeds several actions (a cleaned batch feeds
+    validation, the quarantine and the publish): it is computed once, and its
+    lineage is cut, so a lost executor does not recompute the files it came
+    from.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

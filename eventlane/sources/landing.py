@@ -45,9 +45,19 @@ def _norm_root(root: str) -> str:
     return re.sub(r"^/+", "", re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*:", "", root)).rstrip("/")
 
 
-def read_landed(spark: SparkSession, root: str, manifest: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
+def read_landed(
+    spark: SparkSession,
+    root: str,
+    manifest: DataFrame,
+    columns: list[str] = RAW_COLUMNS,
+    multi_line: bool = True,
+) -> DataFrame:
     """The lines of the files listed in ``manifest`` (relative ``path``, ``header``).
 
+    ``multi_line`` allows quoted values with line breaks; it also makes each
+    file one task.  A producer that guarantees single-line records can turn
+    it off so that large files are split across tasks.
+
     Returns the text ``columns`` plus every manifest column (``file_id``,
     period, ...), joined on the file each line came from.  Empty when the
     manifest is empty.
@@ -69,7 +79,8 @@ def read_landed(spark: SparkSession, root: str, manifest: DataFrame, columns: li
         if missing:
             raise ValueError(f"landed files {paths[:3]} lack columns {missing}")
         schema = StructType([StructField(n, StringType()) for n in names])
-        scan = spark.read.schema(schema).options(**LANDING_READ_OPTIONS).csv(sorted(paths))
+        options = dict(LANDING_READ_OPTIONS, multiLine=str(multi_line).lower())
+        scan = spark.read.schema(schema).options(**options).csv(sorted(paths))
         scans.append(
             scan.select(*columns, F.col("_metadata.file_path").alias("_file_path"))
         )
