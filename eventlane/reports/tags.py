@@ -69,8 +69,9 @@ GROUP BY 1, 2
 def tag_cooccurrence(events: DataFrame) -> DataFrame:
     """Events carrying both tags of each unordered pair (``tag_a`` < ``tag_b``).
 
-    Pairs are formed inside one event's own tag list, so the work per event is
-    bounded by the length of its tag field; no join across events is needed.
+    Pairs are formed inside one event's own tag list, so no join across
+    events is needed.  The target keeps a tag field to 255 characters, so an
+    event has at most 128 tags and contributes a bounded number of pairs.
     """
     tagged = events.select(tag_list("tags").alias("_tags"))
     firsts = tagged.select("_tags", F.explode("_tags").alias("tag_a"))
