@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlane.reports import approx, models, navigation, ranking, tags, users, volume
+from eventlane.reports import approx, models, navigation, ranking, similarity, tags, users, volume
 from eventlane.sources.tables import activity_store
 
 
@@ -240,3 +240,8 @@ def volume_forecast(spark: SparkSession, folder: str, **params) -> DataFrame:
 def user_segments(spark: SparkSession, folder: str, **params) -> DataFrame:
     """``reports.models.user_segments`` over the folder's target table."""
     return models.user_segments(activity_store(spark, folder), **params)
+
+
+def similar_uris(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """``reports.similarity.similar_uris`` over the folder's target table."""
+    return similarity.similar_uris(activity_store(spark, folder), **params)

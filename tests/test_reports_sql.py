@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from eventlane.reports import navigation, ranking, tags, users, volume
+from eventlane.reports import navigation, ranking, similarity, tags, users, volume
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck, folder
 
@@ -46,6 +46,7 @@ CASES = [
     (navigation.sessionize_events, navigation.SESSIONIZE_EVENTS_SQL),
     (navigation.session_stats, navigation.SESSION_STATS_SQL),
     (navigation.entry_exit_pages, navigation.ENTRY_EXIT_PAGES_SQL),
+    (similarity.similar_uris, similarity.SIMILAR_URIS_SQL),
 ]
 
 
