@@ -4,13 +4,15 @@ Each micro-batch writes a complete snapshot of the result to
 ``<output>/snapshot=<batch_id>``: the previous snapshot with the batch's
 updated keys replaced (update mode), or the batch itself (complete mode).
 Re-running a batch after a failure rewrites the same snapshot, so the sink is
-idempotent, and readers always see a whole snapshot.
+idempotent, and readers always see a whole snapshot.  Older snapshots are
+kept; retention is left to the storage's lifecycle rules.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 def latest_snapshot(spark: SparkSession, output: str, before: int | None = None) -> DataFrame | None:
     try:
         all_snaps = spark.read.parquet(output)
-    except Exception:  # no snapshot written yet
+    except AnalysisException:  # no snapshot written yet
         return None
     snaps = all_snaps if before is None else all_snaps.where(F.col("snapshot") < before)
     top = snaps.agg(F.max("snapshot")).first()[0]
