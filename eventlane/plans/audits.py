@@ -393,6 +393,41 @@ def monthly_load_summary(raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+# Rows of a clean batch that break no target rule, per period.
+_VALID_BATCH_ROWS_SQL = (
+    "WITH b AS (" + CLEAN_BATCHES_SQL + "), "
+    "rep AS (SELECT period_year, period_month, id FROM b WHERE id IS NOT NULL "
+    "GROUP BY period_year, period_month, id HAVING COUNT(*) > 1) "
+    "SELECT b.* FROM b WHERE b.id IS NOT NULL AND b.timestamp IS NOT NULL AND b.email IS NOT NULL "
+    "AND b.country IS NOT NULL AND b.uri IS NOT NULL AND b.action IS NOT NULL AND b.tags IS NOT NULL "
+    "AND b.company IS NOT NULL AND length(b.id) <= 255 AND length(b.email) <= 255 AND length(b.country) <= 255 "
+    "AND length(b.uri) <= 255 AND length(b.action) <= 255 AND length(b.tags) <= 255 AND length(b.company) <= 255 "
+    "AND NOT EXISTS (SELECT 1 FROM rep r WHERE r.period_year = b.period_year AND r.period_month = b.period_month "
+    "AND r.id = b.id)"
+)
+
+# The target after loading every period from first to last in order, invalid
+# rows set aside: each id takes its row from its latest period with a valid row.
+BACKFILL_SQL = (
+    "WITH v AS (" + _VALID_BATCH_ROWS_SQL + "), "
+    "w AS (SELECT * FROM (SELECT v.*, ROW_NUMBER() OVER (PARTITION BY id ORDER BY period_year DESC, period_month DESC) AS rn "
+    "FROM v WHERE period_year * 100 + period_month BETWEEN {first} AND {last}) x WHERE rn = 1) "
+    "SELECT * FROM activity_store s WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.id = s.id) "
+    "UNION ALL SELECT id, timestamp, email, company, country, uri, action, tags FROM w"
+)
+
+PREVIEW_MONTH_CHANGES_SQL = (
+    "WITH b AS (SELECT * FROM (" + CLEAN_BATCHES_SQL + ") c WHERE period_year = {year} AND period_month = {month} "
+    "AND id IS NOT NULL) "
+    "SELECT b.id, CASE WHEN bool_and(s.id IS NULL) THEN 'insert' "
+    "WHEN bool_and(s.timestamp IS NOT DISTINCT FROM b.timestamp AND s.email IS NOT DISTINCT FROM b.email "
+    "AND s.company IS NOT DISTINCT FROM b.company AND s.country IS NOT DISTINCT FROM b.country "
+    "AND s.uri IS NOT DISTINCT FROM b.uri AND s.action IS NOT DISTINCT FROM b.action "
+    "AND s.tags IS NOT DISTINCT FROM b.tags) THEN 'unchanged' ELSE 'replace' END AS change "
+    "FROM b LEFT JOIN activity_store s ON s.id = b.id GROUP BY b.id"
+)
+
+
 def preview_month_changes(raw: DataFrame, files: DataFrame, store: DataFrame, year: int, month: int) -> DataFrame:
     """For each batch id of one month: would the load insert it, replace a row, or change nothing?"""
     lines = current_raw_lines(raw, files).where(
