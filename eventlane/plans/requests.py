@@ -19,6 +19,40 @@ def _field(name: str):
     return F.trim(F.get_json_object(F.col("conf"), f"$.{name}"))
 
 
+RESOLVE_REQUESTS_SQL = """
+WITH f AS (
+  SELECT request_id, run_type,
+         CASE WHEN json_valid(conf) THEN trim(json_extract_string(conf, '$.month')) END AS mo,
+         CASE WHEN json_valid(conf) THEN trim(json_extract_string(conf, '$.year')) END AS yr,
+         CASE WHEN json_valid(conf) THEN trim(json_extract_string(conf, '$.first')) END AS fi,
+         CASE WHEN json_valid(conf) THEN trim(json_extract_string(conf, '$.last')) END AS la
+  FROM load_requests),
+g AS (
+  SELECT request_id,
+         (run_type = 'backfill' OR fi IS NOT NULL OR la IS NOT NULL) AS bf,
+         CASE WHEN regexp_full_match(fi, '[0-9]{4}-[0-9]{2}') AND CAST(substr(fi, 6, 2) AS INTEGER) BETWEEN 1 AND 12
+              THEN CAST(substr(fi, 1, 4) AS INTEGER) * 12 + CAST(substr(fi, 6, 2) AS INTEGER) - 1 END AS fi_i,
+         CASE WHEN regexp_full_match(la, '[0-9]{4}-[0-9]{2}') AND CAST(substr(la, 6, 2) AS INTEGER) BETWEEN 1 AND 12
+              THEN CAST(substr(la, 1, 4) AS INTEGER) * 12 + CAST(substr(la, 6, 2) AS INTEGER) - 1 END AS la_i,
+         CASE WHEN regexp_full_match(mo, '[0-9]+') AND regexp_full_match(yr, '[0-9]+')
+                   AND CAST(mo AS INTEGER) BETWEEN 1 AND 12
+              THEN CAST(yr AS INTEGER) * 12 + CAST(mo AS INTEGER) - 1 END AS one_i
+  FROM f),
+h AS (SELECT request_id, CASE WHEN bf THEN fi_i ELSE one_i END AS lo, CASE WHEN bf THEN la_i ELSE one_i END AS hi FROM g),
+p AS (SELECT list(DISTINCT period_year * 12 + period_month - 1) AS months FROM landing_files),
+d AS (
+  SELECT h.request_id, h.lo, h.hi,
+         h.lo IS NOT NULL AND h.hi IS NOT NULL AND h.lo <= h.hi
+         AND len(list_filter(range(h.lo, h.hi + 1), lambda x: NOT list_contains(p.months, x))) = 0 AS ok
+  FROM h, p)
+SELECT request_id,
+       CASE WHEN ok THEN 'accepted' ELSE 'rejected' END AS status,
+       CASE WHEN ok THEN printf('%04d-%02d', lo // 12, lo % 12 + 1) END AS first_period,
+       CASE WHEN ok THEN printf('%04d-%02d', hi // 12, hi % 12 + 1) END AS last_period
+FROM d
+"""
+
+
 def resolve_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Each request with ``status``, ``first_period``, ``last_period``, ``reason`` and its order.
 
