@@ -76,3 +76,28 @@ def test_forecast_covers_every_action_and_day(events):
 def test_pagerank_sums_to_one(events):
     total = navigation.uri_pagerank(events, tolerance=1e-9).agg(F.sum("pagerank")).first()[0]
     assert abs(total - 1.0) < 1e-6
+
+
+def test_pagerank_equals_dense_power_iteration(spark, events):
+    import numpy as np
+
+    edges = navigation.navigation_transitions(events).collect()
+    nodes = sorted({r[0] for r in edges} | {r[1] for r in edges})
+    ix = {u: i for i, u in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for a, b, c in edges:
+        w[ix[a], ix[b]] += c
+    out = w.sum(axis=1)
+    has_out = out > 0
+    p = np.zeros((n, n))
+    p[has_out] = w[has_out] / out[has_out, None]
+    v = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        nxt = 0.15 / n + 0.85 * (v @ p + v[~has_out].sum() / n)
+        if np.abs(nxt - v).sum() < 1e-15:
+            break
+        v = nxt
+    got = {r["uri"]: r["pagerank"] for r in navigation.uri_pagerank(events).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[u] - v[ix[u]]) / v[ix[u]] for u in nodes) < 1e-6

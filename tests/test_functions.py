@@ -3,7 +3,6 @@
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlane.functions import company_from_email, content_id, parse_timestamp, tag_list
 

@@ -1,6 +1,5 @@
 """Each report equals its reference SQL, run by DuckDB over the same tables."""
 
-import datetime as dt
 
 import pytest
 
