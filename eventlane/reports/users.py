@@ -12,6 +12,7 @@ from eventlane.functions import month_start
 from eventlane.operators.percentiles import group_median
 from eventlane.operators.sequences import consecutive_pairs, micros_between
 from eventlane.reports._common import scalar
+from eventlane.session import materialize
 
 USER_FIRST_LAST_SEEN_SQL = """
 SELECT email, MIN(timestamp) AS first_seen, MAX(timestamp) AS last_seen, COUNT(*) AS event_count,
@@ -209,8 +210,12 @@ FROM g WHERE gap IS NOT NULL GROUP BY email
 
 
 def inter_event_gaps(events: DataFrame) -> DataFrame:
-    """Per email with two or more events: gap count, exact median gap and longest gap (seconds)."""
-    g = gaps(events)
+    """Per email with two or more events: gap count, exact median gap and longest gap (seconds).
+
+    The gaps feed several aggregations, so they are written once to the
+    shared folder and read back rather than recomputed by each.
+    """
+    g = materialize(gaps(events), "gaps")
     stats = g.groupBy("email").agg(
         F.count(F.lit(1)).alias("gap_count"), F.max("gap_seconds").alias("max_gap_seconds")
     )
