@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlane.reports._common import scalar
 from eventlane.reports.users import gaps
+from eventlane.session import shared_dir
 
 # HLL++ relative standard deviation: 1% keeps every estimate well inside 5%.
 DISTINCT_RSD = 0.01
@@ -42,6 +43,7 @@ def approx_top_uris(events: DataFrame, report_share: float = 0.0075) -> DataFram
     ``report_share`` are reported, which includes every uri of share 1% or
     more and no uri under 0.5%.
     """
+    shared_dir(events.sparkSession)  # reliable checkpoints need a shared home
     counts = events.groupBy("uri").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     total = scalar(counts, F.sum("_n")) or 0
     if total == 0:
