@@ -168,3 +168,35 @@ def sessionize(
         .withColumn("session_start", F.coalesce(F.col("__start_local"), F.col("__start_before")))
         .drop("__start", "__n_local", "__start_local", "__n_before", "__start_before", BUCKET)
     )
+
+
+def merge_intervals(
+    sessions: DataFrame,
+    user: str,
+    start: str,
+    end: str,
+    count: str,
+    gap_seconds: int = 30 * 60,
+) -> DataFrame:
+    """Merge a user's sessions whose gap is at most ``gap_seconds``; counts add up.
+
+    ``sessions`` holds (user, start, end, count) rows that may overlap or
+    touch: sessions stored earlier and sessions of newly arrived events.
+    Sorted by start, a session joins the group before it when it starts no
+    more than ``gap_seconds`` after the latest end seen so far.  Each session
+    is a chain of events with gaps within the limit, so the merged groups are
+    exactly the sessions of all their events together.  The window runs over
+    one row per session, not per event.
+    """
+    order = Window.partitionBy(user).orderBy(start, end)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    latest_end = F.max(end).over(before)
+    opens = F.when(
+        latest_end.isNull() | (micros_between(latest_end, F.col(start)) > F.lit(gap_seconds * 1_000_000)), 1
+    ).otherwise(0)
+    grouped = sessions.withColumn("__open", opens).withColumn(
+        "__group", F.sum("__open").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return grouped.groupBy(user, "__group").agg(
+        F.min(start).alias(start), F.max(end).alias(end), F.sum(count).cast("long").alias(count)
+    ).drop("__group")

@@ -64,3 +64,22 @@ def test_group_median_is_exact(spark):
     got = {r["g"]: r["median"] for r in group_median(df, "g", "v").collect()}
     exp = {r[0]: r[1] for r in df.groupBy("g").agg(F.percentile("v", 0.5)).collect() if r[1] is not None}
     assert got == pytest.approx(exp)
+
+
+def test_merging_chunk_sessions_equals_sessionizing_all(spark, events):
+    from eventlane.operators.sequences import merge_intervals
+
+    def sessions_of(df):
+        return (
+            sessionize(df, "email", "ts", "id", 30 * 60)
+            .groupBy("email", "session_number")
+            .agg(F.min("ts").alias("s"), F.max("ts").alias("e"), F.count(F.lit(1)).alias("n"))
+            .drop("session_number")
+        )
+
+    whole = sorted(map(tuple, sessions_of(events).collect()), key=repr)
+    # Sessions of arbitrary chunks (arrival order is not time order), merged.
+    chunk = F.pmod(F.xxhash64("id"), F.lit(3))
+    parts = [sessions_of(events.where(chunk == k)) for k in range(3)]
+    merged = merge_intervals(parts[0].unionByName(parts[1]).unionByName(parts[2]), "email", "s", "e", "n", 30 * 60)
+    assert sorted(map(tuple, merged.select("email", "s", "e", "n").collect()), key=repr) == whole
