@@ -8,6 +8,7 @@ from eventlane.functions.text import (
     parse_timestamp,
     period_label,
     tag_list,
+    utc_date,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "parse_timestamp",
     "period_label",
     "tag_list",
+    "utc_date",
 ]

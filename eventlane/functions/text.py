@@ -111,3 +111,8 @@ def period_label(year: Column | str, month: Column | str) -> Column:
 def month_index(year: Column | str, month: Column | str) -> Column:
     """Months since year 0, so that month arithmetic is integer subtraction."""
     return _col(year).cast("int") * 12 + _col(month).cast("int") - 1
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

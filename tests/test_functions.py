@@ -84,3 +84,18 @@ def test_content_id_tells_null_from_text(spark):
     df = spark.createDataFrame([("a", None), ("a", "~"), ("a", "")], "x string, y string")
     ids = [r[0] for r in df.select(content_id(["x", "y"], ())).collect()]
     assert len(set(ids)) == 3
+
+
+def test_utc_date_ignores_session_zone(spark):
+    import datetime as dt
+
+    from eventlane.functions import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for z in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            assert str(df.select(utc_date("t")).first()[0]) == "2024-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
