@@ -41,3 +41,31 @@ def test_raw_audit_pushes_no_whole_row_windows(spark):
     plan = _plan(audits.find_duplicate_ids(raw))
     # Counting per id is a (partial) aggregation, not a window over each id.
     assert "HashAggregate" in plan and "Window" not in plan
+
+
+def _all_reports():
+    from eventlane.reports import approx, ranking, similarity, tags, users, volume
+
+    return [
+        volume.number_of_events, volume.activity_rollup, volume.daily_volume_anomalies, volume.activity_trend,
+        ranking.top_users_per_company, ranking.uri_action_correlation, ranking.country_action_cube,
+        tags.tag_cooccurrence, tags.tag_trend, users.monthly_retention_cohorts, users.user_activity_streaks,
+        users.behavior_shift, navigation.next_uri_suggestions, navigation.frequent_paths,
+        navigation.session_stats, navigation.entry_exit_pages, similarity.similar_uris,
+        approx.approx_gap_percentiles, approx.approx_distinct_users_per_day,
+    ]
+
+
+@pytest.mark.parametrize("report", _all_reports(), ids=lambda f: f.__name__)
+def test_no_nested_loop_or_cartesian_joins(store, report):
+    plan = _plan(report(store))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_audits_use_equi_joins_only(spark):
+    raw = spark.read.parquet(f"{folder('sf0.001')}/activity_raw.parquet")
+    files = spark.read.parquet(f"{folder('sf0.001')}/landing_files.parquet")
+    for df in (audits.flag_id_collisions(raw, files), audits.file_quality_report(raw, files),
+               audits.redelivery_diff(raw, files), audits.find_duplicate_ids(raw)):
+        plan = _plan(df)
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
