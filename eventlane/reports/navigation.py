@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlane.operators.sequences import consecutive_pairs, sessionize, with_previous
 from eventlane.reports._common import top_n_per_group
-from eventlane.session import shared_dir
+from eventlane.session import materialize
 
 _ORDER = ["timestamp", "id"]
 SESSION_GAP_SECONDS = 30 * 60
@@ -214,64 +214,81 @@ def uri_pagerank(
     events: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
-    checkpoint_every: int = 4,
+    max_iterations: int = 400,
+    steps_per_job: int = 8,
 ) -> DataFrame:
     """PageRank of uris over the navigation graph weighted by transition counts.
 
-    Power iteration as DataFrame joins: each step joins the current ranks to
-    the weighted edge list (one row per distinct uri pair, not per event) and
-    sums contributions per target.  Mass of nodes without out-edges is spread
-    evenly.  One small aggregation per step yields both the L1 change and the
-    next step's dangling mass; iteration stops when the change falls below
-    ``tolerance``.  Lineage is cut with a reliable ``checkpoint()`` into the
-    shared checkpoint folder every few steps, so a lost executor recomputes
-    at most a few steps.
+    Power iteration as DataFrame joins over the weighted edge list (one row per
+    distinct uri pair, not per event).  The mass of pages without out-links is
+    routed through one virtual node that hands it back evenly to every page.
+    Watched only on real pages, that walk is the same as the PageRank walk, so
+    the real pages' stationary mass, normalised, is exactly PageRank.  In
+    exchange, the teleport term is a constant and no global sum is needed
+    between steps.  Several steps therefore run as one lazy plan (one Spark
+    job); the result of each block is written to the shared folder, which cuts
+    lineage.  Iteration stops when a block changes the ranks by less than
+    ``tolerance`` in L1.
     """
     spark = events.sparkSession
-    shared_dir(spark)  # reliable checkpoints need a shared home
     edges = navigation_transitions(events).select(
         F.col("from_uri").alias("src"), F.col("to_uri").alias("dst"), F.col("transition_count").alias("w")
     )
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
-    nodes = (
+    nodes = materialize(
         edges.select(F.col("src").alias("uri"))
         .union(edges.select(F.col("dst").alias("uri")))
         .distinct()
         .join(out_w.select(F.col("src").alias("uri"), F.lit(True).alias("_has_out")), "uri", "left")
-        .select("uri", F.coalesce("_has_out", F.lit(False)).alias("has_out"))
-        .checkpoint()
+        .select("uri", F.coalesce("_has_out", F.lit(False)).alias("has_out")),
+        "pagerank-nodes",
     )
-    stats = nodes.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), 1))).first()
-    n, n_dangling = stats[0], stats[1]
+    n = nodes.count()
     if n == 0:
         return nodes.select("uri", F.lit(0.0).alias("pagerank"))
-    ranks = nodes.select("uri", "has_out", F.lit(1.0 / n).alias("pr"))
-    dangling = n_dangling / n
-    held = None
-    for i in range(max_iterations):
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (
-            norm.join(ranks.select(F.col("uri").alias("src"), "pr"), "src")
-            .groupBy(F.col("dst").alias("uri"))
-            .agg(F.sum(F.col("pr") * F.col("p")).alias("_in"))
+    # Node keys are (uri, virtual); the virtual node is ("", True).
+    real = F.lit(False)
+    virtual = F.lit(True)
+    graph = materialize(
+        edges.join(out_w, "src")
+        .select(
+            "src", real.alias("src_v"), "dst", real.alias("dst_v"), (F.col("w") / F.col("_out")).alias("p")
         )
-        new = ranks.join(contrib, "uri", "left").select(
-            "uri",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("pr"),
-            F.col("pr").alias("_old"),
+        .unionByName(
+            nodes.where(~F.col("has_out")).select(
+                F.col("uri").alias("src"), real.alias("src_v"), F.lit("").alias("dst"), virtual.alias("dst_v"),
+                F.lit(1.0).alias("p"),
+            )
+        )
+        .unionByName(
+            nodes.select(
+                F.lit("").alias("src"), virtual.alias("src_v"), F.col("uri").alias("dst"), real.alias("dst_v"),
+                F.lit(1.0 / n).alias("p"),
+            )
+        ),
+        "pagerank-graph",
+    )
+    teleport = nodes.select("uri", real.alias("v"), F.lit((1.0 - damping) / n).alias("c"))
+    ranks = nodes.select("uri", real.alias("v"), F.lit(1.0 / n).alias("pr")).unionByName(
+        spark.range(1).select(F.lit("").alias("uri"), virtual.alias("v"), F.lit(0.0).alias("pr"))
+    )
+    done = 0
+    while done < max_iterations:
+        before = ranks
+        for _ in range(steps_per_job):
+            flows = graph.join(
+                ranks.select(F.col("uri").alias("src"), F.col("v").alias("src_v"), "pr"), ["src", "src_v"]
+            ).select(F.col("dst").alias("uri"), F.col("dst_v").alias("v"), (F.lit(damping) * F.col("pr") * F.col("p")).alias("c"))
+            ranks = flows.unionByName(teleport).groupBy("uri", "v").agg(F.sum("c").alias("pr"))
+        ranks = materialize(ranks, "pagerank-ranks")
+        done += steps_per_job
+        change = (
+            ranks.join(before.select("uri", "v", F.col("pr").alias("_old")), ["uri", "v"], "full")
+            .agg(F.sum(F.abs(F.coalesce("pr", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0)))))
+            .first()[0]
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        step = new.agg(
-            F.sum(F.abs(F.col("pr") - F.col("_old"))), F.sum(F.when(~F.col("has_out"), F.col("pr")))
-        ).first()
-        if held is not None:
-            held.unpersist()
-        held = new
-        ranks = new.drop("_old")
-        dangling = step[1] or 0.0
-        if step[0] is not None and step[0] < tolerance:
+        if change is not None and change < tolerance:
             break
-    return ranks.select("uri", F.col("pr").alias("pagerank"))
+    on_pages = ranks.where(~F.col("v"))
+    total = on_pages.agg(F.sum("pr")).first()[0]
+    return on_pages.select("uri", (F.col("pr") / F.lit(total)).alias("pagerank"))
