@@ -28,7 +28,8 @@ HEADER_ONLY = "timestamp,id,email,action,uri,country,tags\n"
 
 @pytest.fixture(scope="module")
 def landing(spark):
-    root = tempfile.mkdtemp(prefix="landing-")
+    # A root with characters that file URIs encode.
+    root = tempfile.mkdtemp(prefix="land ing+x%20y-")
     files = [
         (1, "landing/2024/03/events-0001.csv", 2024, 3, 1, FILE_A.splitlines()[0]),
         (2, "landing/2024/03/events-0002.csv", 2024, 3, 1, FILE_B.splitlines()[0]),
