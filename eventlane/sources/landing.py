@@ -39,9 +39,13 @@ def _strip_scheme(c):
     return F.regexp_replace(F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.\-]*:", ""), r"^/+", "")
 
 
-def _decoded_path(c):
-    # Spark reports file paths as URIs: percent-encoded, with "+" left as is.
-    # Protect "+" so that decoding does not turn it into a space.
+def decoded_file_path(c):
+    """A file path as the file system names it, from Spark's ``_metadata.file_path``.
+
+    Spark reports file paths as URIs: percent-encoded, with "+" left as is, and
+    does not accept that form back as a path.  "+" is protected so that
+    decoding does not turn it into a space.
+    """
     return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
 
 
@@ -93,7 +97,7 @@ def read_landed(
     lines = reduce(lambda a, b: a.unionByName(b), scans)
     prefix_len = len(_norm_root(root)) + 1
     lines = lines.withColumn(
-        "path", F.substring(_strip_scheme(_decoded_path(F.col("_file_path"))), prefix_len + 1, 1 << 20)
+        "path", F.substring(_strip_scheme(decoded_file_path(F.col("_file_path"))), prefix_len + 1, 1 << 20)
     )
     # The manifest has one row per file: small next to the lines.
     return lines.join(manifest, "path").drop("_file_path")
