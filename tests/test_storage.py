@@ -31,7 +31,8 @@ def test_staged_csv_round_trip(spark):
 
 
 def _target(spark):
-    base = tempfile.mkdtemp(prefix="target-")
+    # A location with a quote and a space, which SQL text must escape.
+    base = tempfile.mkdtemp(prefix="tar'get ")
     return TargetTable(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(base, "t")).create()
 
 
