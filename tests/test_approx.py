@@ -101,3 +101,15 @@ def test_pagerank_equals_dense_power_iteration(spark, events):
     got = {r["uri"]: r["pagerank"] for r in navigation.uri_pagerank(events).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[u] - v[ix[u]]) / v[ix[u]] for u in nodes) < 1e-6
+
+
+def test_user_segments_cover_every_user_once(events):
+    seg = models.user_segments(events, k=4, seed=3)
+    rows = seg.collect()
+    emails = [r["email"] for r in rows]
+    assert len(emails) == len(set(emails)) == events.select("email").distinct().count()
+    assert {r["segment"] for r in rows} <= set(range(4))
+    again = {r["email"]: r["segment"] for r in models.user_segments(events, k=4, seed=3).collect()}
+    assert again == {r["email"]: r["segment"] for r in rows}
+    share_cols = [c for c in seg.columns if c.startswith("share_")]
+    assert all(sum(r[c] for c in share_cols) <= 1.0 + 1e-9 for r in rows)
