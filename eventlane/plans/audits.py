@@ -356,12 +356,11 @@ FROM periods LEFT JOIN landed USING (period_year, period_month) LEFT JOIN per US
 def monthly_load_summary(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Audit of every landing period as its monthly load would process it."""
     lines = current_raw_lines(raw, files)
-    landed = lines.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("landed_rows"))
     ts = parse_timestamp("timestamp")
-    in_month = (
-        lines.where((F.year(ts) == F.col("period_year")) & (F.month(ts) == F.col("period_month")))
-        .groupBy(*PERIOD)
-        .agg(F.count(F.lit(1)).alias("in_month_rows"))
+    in_period = (F.year(ts) == F.col("period_year")) & (F.month(ts) == F.col("period_month"))
+    # Both line counts in one pass over the lines.
+    landed = lines.groupBy(*PERIOD).agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.count(F.when(in_period, 1)).alias("in_month_rows")
     )
     batch = materialize(clean_lines(lines, flag="_rekeyed"), "load-summary")
     valid, _ = constraints.split_valid(batch.drop("_rekeyed"), STAGED_COLUMNS, KEY, group=PERIOD)
@@ -373,7 +372,6 @@ def monthly_load_summary(raw: DataFrame, files: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     j = (
         periods.join(landed, PERIOD, "left")
-        .join(in_month, PERIOD, "left")
         .join(per_batch, PERIOD, "left")
         .join(valid_counts, PERIOD, "left")
     )
