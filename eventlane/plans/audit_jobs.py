@@ -68,3 +68,10 @@ def preview_month_changes(spark: SparkSession, folder: str, year: int = DEFAULT_
     return audits.preview_month_changes(
         activity_raw(spark, folder), landing_files(spark, folder), activity_store(spark, folder), year, month
     )
+
+
+def load_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing month: batch rows, rows set aside, and inserts, replacements and unchanged rows."""
+    return audits.load_impact_by_month(
+        activity_raw(spark, folder), landing_files(spark, folder), activity_store(spark, folder)
+    )

@@ -443,3 +443,70 @@ def preview_month_changes(raw: DataFrame, files: DataFrame, store: DataFrame, ye
     )
     change = F.when(~F.col("_in_store"), "insert").when(F.col("_all_equal"), "unchanged").otherwise("replace")
     return per_id.select(KEY, change.alias("change"))
+
+
+LOAD_IMPACT_BY_MONTH_SQL = (
+    "WITH b AS (" + CLEAN_BATCHES_SQL + "), "
+    "v AS (" + _VALID_BATCH_ROWS_SQL + "), "
+    "c AS (SELECT v.period_year, v.period_month, "
+    "CASE WHEN s.id IS NULL THEN 'insert' "
+    "WHEN s.timestamp IS NOT DISTINCT FROM v.timestamp AND s.email IS NOT DISTINCT FROM v.email "
+    "AND s.company IS NOT DISTINCT FROM v.company AND s.country IS NOT DISTINCT FROM v.country "
+    "AND s.uri IS NOT DISTINCT FROM v.uri AND s.action IS NOT DISTINCT FROM v.action "
+    "AND s.tags IS NOT DISTINCT FROM v.tags THEN 'unchanged' ELSE 'replace' END AS change "
+    "FROM v LEFT JOIN activity_store s ON s.id = v.id), "
+    "nb AS (SELECT period_year, period_month, COUNT(*) AS batch_rows FROM b GROUP BY 1, 2), "
+    "nc AS (SELECT period_year, period_month, COUNT(*) FILTER (WHERE change = 'insert') AS inserts, "
+    "COUNT(*) FILTER (WHERE change = 'replace') AS replaces, COUNT(*) FILTER (WHERE change = 'unchanged') AS unchanged, "
+    "COUNT(*) AS valid_rows FROM c GROUP BY 1, 2), "
+    "periods AS (SELECT DISTINCT period_year, period_month FROM landing_files) "
+    "SELECT p.period_year AS year, p.period_month AS month, COALESCE(batch_rows, 0) AS batch_rows, "
+    "COALESCE(batch_rows, 0) - COALESCE(valid_rows, 0) AS quarantined_rows, COALESCE(inserts, 0) AS inserts, "
+    "COALESCE(replaces, 0) AS replaces, COALESCE(unchanged, 0) AS unchanged "
+    "FROM periods p LEFT JOIN nb USING (period_year, period_month) LEFT JOIN nc USING (period_year, period_month)"
+)
+
+
+def load_impact_by_month(raw: DataFrame, files: DataFrame, store: DataFrame) -> DataFrame:
+    """What loading each landing month on its own would do to the current target.
+
+    Per period: the clean batch's rows, the rows a quarantining load would set
+    aside, and among the valid rows how many would insert a new id, replace a
+    target row that differs, or leave an equal row unchanged.  Every month is
+    judged against the target as it is now, which makes the report a planning
+    aid before a backfill or a re-delivery.
+    """
+    lines = current_raw_lines(raw, files)
+    batch = materialize(clean_lines(lines), "load-impact")
+    valid, _ = constraints.split_valid(batch, STAGED_COLUMNS, KEY, group=PERIOD)
+    s = store.select(*[F.col(c).alias(f"_s_{c}") for c in TARGET_COLUMNS])
+    equal = F.lit(True)
+    for c in TARGET_COLUMNS:
+        equal = equal & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    change = F.when(F.col(f"_s_{KEY}").isNull(), "insert").when(equal, "unchanged").otherwise("replace")
+    changes = (
+        valid.join(s, valid[KEY] == s[f"_s_{KEY}"], "left")
+        .groupBy(*PERIOD)
+        .agg(
+            F.count(F.when(change == "insert", 1)).alias("inserts"),
+            F.count(F.when(change == "replace", 1)).alias("replaces"),
+            F.count(F.when(change == "unchanged", 1)).alias("unchanged"),
+            F.count(F.lit(1)).alias("_valid"),
+        )
+    )
+    sizes = batch.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("batch_rows"))
+    periods = files.select(*PERIOD).distinct()
+    zero = F.lit(0).cast("long")
+
+    def c(name):
+        return F.coalesce(F.col(name), zero)
+
+    return periods.join(sizes, PERIOD, "left").join(changes, PERIOD, "left").select(
+        F.col("period_year").alias("year"),
+        F.col("period_month").alias("month"),
+        c("batch_rows").alias("batch_rows"),
+        (c("batch_rows") - c("_valid")).alias("quarantined_rows"),
+        c("inserts").alias("inserts"),
+        c("replaces").alias("replaces"),
+        c("unchanged").alias("unchanged"),
+    )

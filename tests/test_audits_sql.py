@@ -28,6 +28,7 @@ CASES = {
     "orphaned_store_rows": (lambda r, f, s: audits.orphaned_store_rows(s, r), audits.ORPHANED_STORE_ROWS_SQL),
     "cross_month_ids": (lambda r, f, s: audits.cross_month_ids(r, f), audits.CROSS_MONTH_IDS_SQL),
     "monthly_load_summary": (lambda r, f, s: audits.monthly_load_summary(r, f), audits.MONTHLY_LOAD_SUMMARY_SQL),
+    "load_impact_by_month": (lambda r, f, s: audits.load_impact_by_month(r, f, s), audits.LOAD_IMPACT_BY_MONTH_SQL),
     "preview_month_changes": (
         lambda r, f, s: audits.preview_month_changes(r, f, s, 2024, 3),
         audits.PREVIEW_MONTH_CHANGES_SQL.replace("{year}", "2024").replace("{month}", "3"),
