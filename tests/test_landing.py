@@ -77,3 +77,11 @@ def test_month_without_files_is_an_error(spark, landing):
     root, manifest = landing
     with pytest.raises(FileNotFoundError):
         monthly.process_month(spark, root, manifest, 2023, 3, tempfile.mkdtemp())
+
+
+def test_single_line_reading_gives_the_same_rows(spark, landing):
+    root, manifest = landing
+    cols = ["file_id", "id", "timestamp", "email", "country", "uri", "action", "tags"]
+    multi = sorted(map(tuple, read_landed(spark, root, manifest).select(*cols).collect()), key=repr)
+    single = sorted(map(tuple, read_landed(spark, root, manifest, multi_line=False).select(*cols).collect()), key=repr)
+    assert single == multi
