@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from eventlane.llm.text import expand
 
-#: Pieces a worker remembers the ids of.  Beyond that it forgets all and starts anew.
-REMEMBERED = 600_000
+#: Letters come first because most pieces are words; no other part can match where they do.
+PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Pieces a worker remembers the ids of, about.  Beyond that it forgets all and starts anew.
+REMEMBERED = 800_000
 #: Longer pieces are merged one by one, shorter ones many at once.
 TOGETHER = 64
 
@@ -51,28 +54,36 @@ class Merger:
         self.keys = np.array(sorted(pairs) or [-1], np.int64)
         self.merged = np.array([pairs.get(int(k), 0) for k in self.keys], np.int64)
 
-    def encode(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The ids of every piece."""
-        out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(pieces)
-        sizes = np.array([len(p) for p in pieces], np.int64)
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and the ids of all pieces one after the other."""
+        lengths = np.array([len(p) for p in pieces], np.int64)
+        order, sizes, ids = [], [], []
         low = 1
         for width in (4, 8, 16, 32, TOGETHER):
-            chosen = np.flatnonzero((sizes >= low) & (sizes <= width))
+            chosen = np.flatnonzero((lengths >= low) & (lengths <= width))
             for at in range(0, len(chosen), 1 << 14):
                 part = chosen[at : at + (1 << 14)]
-                for i, ids in zip(part, self._together([pieces[i] for i in part], sizes[part], width)):
-                    out[i] = ids
+                found = self._together([pieces[i] for i in part], lengths[part], width)
+                order.append(part)
+                sizes.append(found[0])
+                ids.append(found[1])
             low = width + 1
-        for i in np.flatnonzero(sizes > TOGETHER):
-            out[i] = self._alone(pieces[i])
-        return out
+        for i in np.flatnonzero(lengths > TOGETHER):
+            ids.append(self._alone(pieces[i]))
+            order.append([i])
+            sizes.append([len(ids[-1])])
+        if not ids:
+            return lengths, np.zeros(0, np.int32)
+        order, sizes, flat = np.concatenate(order), np.concatenate(sizes), np.concatenate(ids)
+        back = np.argsort(order)
+        return sizes[back], flat[expand((np.cumsum(sizes) - sizes)[back], sizes[back])]
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((left >= 0) & (right >= 0) & (self.keys[at] == key), self.merged[at], _NONE >> 8)
 
-    def _together(self, pieces: list[bytes], sizes: np.ndarray, width: int) -> list[np.ndarray]:
+    def _together(self, pieces: list[bytes], sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of at most ``width`` bytes, a tree for each; all take their next merge at once.
 
         A leaf is ``rank * width + position``, so the least one is the leftmost of least rank.
@@ -115,7 +126,7 @@ class Merger:
             put(rows, left, self._rank(ids[rows, left], rank[inner]))
         flat = ids[:, :width]
         kept = flat >= 0
-        return np.split(flat[kept].astype(np.int32), np.cumsum(kept.sum(axis=1))[:-1])
+        return kept.sum(axis=1), flat[kept].astype(np.int32)
 
     def _alone(self, piece: bytes) -> np.ndarray:
         """One piece of any length, by a tree of plain integers."""
@@ -153,40 +164,43 @@ class Merger:
         return np.array([i for i in ids if i >= 0], np.int32)
 
 
+class _Numbered(dict):
+    """Numbers pieces from 0 in the order they are first asked for."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
 class Encoder:
     """Whole texts to ids, remembering the pieces seen before."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.merger = Merger(ranks)
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(pattern, regex.V1).findall
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbered()
         self.sizes = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
     def encode(self, texts: list[str | None]) -> pa.Array:
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        before = len(self.known)
         pieces = [self.split(t) if t else [] for t in texts]
-        new = set().union(*pieces).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.forget()
-                new = set().union(*pieces)
-            new = list(new)
-            found = self.merger.encode([p.encode() for p in new])
-            sizes = np.array([len(f) for f in found], np.int64)
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
+        if len(self.known) > before:
+            sizes, ids = self.merger.encode([p.encode() for p in islice(self.known, before, None)])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, *found])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
+            self.ids = np.concatenate([self.ids, ids])
         sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[at] - ends + sizes, sizes)]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
         rows = np.cumsum([0, *map(len, pieces)])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[rows], pa.int32()), pa.array(ids))
+        return pa.ListArray.from_arrays(pa.array(ends[rows], pa.int32()), pa.array(self.ids[expand(self.starts[at], sizes)]))
 
 
 @lru_cache(maxsize=1)
@@ -231,9 +245,7 @@ def decode(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
         out = []
         for first, end in zip(rows[:-1], rows[1:]):
             own = at[first:end]
-            ends = np.cumsum(sizes[own])
-            size = int(ends[-1]) if len(own) else 0
-            out.append(tokens[np.arange(size) + np.repeat(starts[own] - ends + sizes[own], sizes[own])].tobytes())
+            out.append(tokens[expand(starts[own], sizes[own])].tobytes())
         return pa.array(out, pa.binary())
 
     return F.arrow_udf(join, "binary")(ids)
