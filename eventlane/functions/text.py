@@ -72,7 +72,10 @@ def tag_list(tags: Column | str) -> Column:
 
 
 def _render(c: Column, is_timestamp: bool) -> Column:
-    text = F.date_format(c, TIMESTAMP_TEXT_FORMAT) if is_timestamp else c.cast("string")
+    text = c.cast("string")
+    if is_timestamp:
+        # Written out from the zone-less text: date_format would go through the session's zone.
+        text = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
     encoded = F.concat(F.length(text).cast("string"), F.lit(":"), text)
     return F.when(c.isNull(), F.lit("~")).otherwise(encoded)
 

@@ -224,10 +224,9 @@ def apply_period_loads(
     group = [*load_cols, *PERIOD]
     batch = materialize(clean_lines(lines, load_cols=tuple(load_cols)), "clean-batch")
     valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=group)
-    if quarantine_root:
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(
-            quarantine_root.rstrip("/") + "/by_period"
-        )
+    # Rejected rows are always recorded, beside the target where no folder is named.
+    quarantine = (quarantine_root or f"{target.location}-quarantine").rstrip("/")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(f"{quarantine}/by_period")
     ranked = valid.join(load_rank, group)
     target.upsert(latest_row_per_id(ranked, "load_rank"))
     return target.read()

@@ -289,6 +289,8 @@ def uri_pagerank(
         )
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not settled within {max_iterations} steps: the last {steps_per_job} changed it by {change}")
     on_pages = ranks.where(~F.col("v"))
     total = on_pages.agg(F.sum("pr")).first()[0]
     return on_pages.select("uri", (F.col("pr") / F.lit(total)).alias("pagerank"))
