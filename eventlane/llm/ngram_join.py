@@ -15,7 +15,7 @@ bits of hashed bitmaps and then intersects the sorted n-grams.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ SIMILARITY = 80
 DEPTH = 1
 BITMAP_BITS = 1024
 #: Rounds of comparing each tile with one member.
-ROUNDS = 4
+ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -60,8 +60,8 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
 def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per row its set size, a 128-bit name of the set, and, if it may have partners, leading n-grams, bitmap and set."""
     for batch in batches:
-        rows: list[tuple] = []
-        for _, hashes, offsets in shingle_sets(batch.column("text"), width):
+        for first, hashes, offsets in shingle_sets(batch.column("text"), width):
+            rows: list[tuple] = []
             level = sketch.levels(bits, hashes, DEPTH)
             other = T.mix(hashes + np.uint64(0xE7037ED1A0B428DB))
             for start, end in zip(offsets[:-1], offsets[1:]):
@@ -80,11 +80,18 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits:
                 bitmap = np.zeros(BITMAP_BITS, bool)
                 bitmap[own % np.uint64(BITMAP_BITS)] = True
                 rows.append((size, name, lead_tokens.view(np.int64), np.packbits(bitmap).tobytes(), own.tobytes()))
-        size, name, lead, bitmap, members = zip(*rows) if rows else ((),) * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(size, pa.int64()), pa.array(name, pa.binary()), pa.array(lead, pa.list_(pa.int64())), pa.array(bitmap, pa.binary()), pa.array(members, pa.binary())],
-            ["id", "size", "set_name", "lead", "bitmap", "members"],
-        )
+            size, name, lead, bitmap, members = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id").slice(first, len(rows)),
+                    pa.array(size, pa.int64()),
+                    pa.array(name, pa.binary()),
+                    pa.array(lead, pa.list_(pa.int64())),
+                    pa.array(bitmap, pa.binary()),
+                    pa.array(members, pa.binary()),
+                ],
+                ["id", "size", "set_name", "lead", "bitmap", "members"],
+            )
 
 
 def _may_reach(a: Column, b: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -122,20 +129,49 @@ def _similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     one = slim.toDF("a", "size_a", "bitmap_a")
     two = slim.toDF("b", "size_b", "bitmap_b")
     likely = pairs.join(one, "a").join(two, "b").where(_may_reach(F.col("bitmap_a"), F.col("bitmap_b"), F.col("size_a"), F.col("size_b"), percent))
-    likely = materialize(likely.select("a", "b"), "pairs")
     sets = nodes.select("node", "members")
-    full = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    full = likely.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return materialize(full.where(_reaches(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"), "linked")
 
 
+def _tile_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of a tile's members from different components that the sizes and bitmaps allow, each tried in blocks."""
+
+    def pairs(tile: pa.Table) -> pa.Table:
+        node = np.array(tile.column("node").to_pylist(), object)
+        label = np.unique(np.array(tile.column("label").to_pylist(), object), return_inverse=True)[1]
+        size = tile.column("size").to_numpy()
+        bits = np.frombuffer(b"".join(tile.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
+        step = max(1, (1 << 18) // len(node))
+        a, b = [], []
+        for at in range(0, len(node), step):
+            own = slice(at, at + step)
+            apart = np.bitwise_count(bits[own, None] ^ bits).sum(axis=2, dtype=np.int64)
+            apart = np.maximum(apart, np.abs(size[own, None] - size))
+            total = size[own, None] + size
+            one, two = np.nonzero((100 * (total - apart) >= percent * (total + apart)) & (label[own, None] != label))
+            ahead = one + at < two
+            a.append(node[one[ahead] + at])
+            b.append(node[two[ahead]])
+        one, two = np.concatenate(a), np.concatenate(b)
+        return pa.table({"a": pa.array(np.minimum(one, two), pa.binary()), "b": pa.array(np.maximum(one, two), pa.binary())})
+
+    return pairs
+
+
 def _apart(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Members of the tiles that still hold more than one component, with ``label``."""
+    """Members of the tiles that still hold more than one component, with ``label``.
+
+    The n-grams of a shared passage have the same members; of such tiles one stays.
+    """
     if labels is None:
         labelled = tiles.withColumn("label", F.col("node"))
     else:
         labelled = tiles.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("token", "band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    return labelled.join(mixed.select("token", "band"), ["token", "band"])
+    members = [F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two"), F.count("*").alias("count")]
+    merged = labelled.groupBy("token", "band").agg(F.min("label").alias("low"), F.max("label").alias("high"), *members)
+    kept = merged.where("low != high").groupBy("one", "two", "count").agg(F.min(F.struct("token", "band")).alias("tile"))
+    return labelled.join(kept.select("tile.*"), ["token", "band"])
 
 
 def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
@@ -143,33 +179,38 @@ def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     # Similar sets are in one band of sizes or in neighbouring ones, and so share a tile.
     band = F.floor(F.log("size") / math.log(100 / percent)).cast("int")
     leads = nodes.select("node", "size", band.alias("own"), F.explode("lead").alias("token"))
-    spread = leads.select("node", "size", "token", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
-    tiles = materialize(spread, "tiles")
+    met = leads.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("token")
+    tiles = leads.join(met, "token").select("node", "size", "token", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
     close = 100 * F.least("size", "other") >= percent * F.greatest("size", "other")
     links = labels = tried = None
     apart = materialize(_apart(tiles, labels), "apart")
     turn = 0
-    while turn <= ROUNDS:
+    while True:
         if turn < ROUNDS:
             # One member of each tile, another one each round, meets all members of other components.
             draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label", "size")
-            chosen = apart.groupBy("token", "band").agg(F.min(draw).alias("p")).select("token", "band", "p.*")
+            chosen = apart.groupBy("token", "band").agg(F.min(draw).alias("p"))
+            chosen = chosen.select("token", "band", F.col("p.node").alias("a"), F.col("p.label").alias("from"), F.col("p.size").alias("other"))
+            pairs = apart.join(chosen, ["token", "band"]).where((F.col("label") != F.col("from")) & close)
+            pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         else:
-            chosen = apart
-        chosen = chosen.select("token", "band", F.col("node").alias("a"), F.col("label").alias("from"), F.col("size").alias("other"))
-        pairs = apart.join(chosen, ["token", "band"]).where((F.col("label") != F.col("from")) & close)
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+            full = apart.join(nodes.select("node", "bitmap"), "node")
+            pairs = full.groupBy("token", "band").applyInArrow(_tile_pairs(percent), "a binary, b binary").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        # A round without new pairs leads straight to the last one, which leaves out none.
-        turn = turn + 1 if turn == ROUNDS or not pairs.isEmpty() else ROUNDS
-        tried = pairs if tried is None else tried.union(pairs)
         found = _similar_pairs(pairs, nodes, percent)
-        if not found.isEmpty():
+        some = not found.isEmpty()
+        if some:
             links = found if links is None else links.union(found)
             labels = components(links)
-            apart = materialize(_apart(tiles, labels), "apart")
+        if turn == ROUNDS:
+            break
+        # A round that tries nothing new leads straight to the last one, which leaves out no pair.
+        turn = turn + 1 if some or not pairs.isEmpty() else ROUNDS
+        tried = pairs if tried is None else tried.union(pairs)
+        if some:
+            apart = materialize(_apart(apart.drop("label"), labels), "apart")
     return labels if labels is not None else nodes.select("node", F.col("node").alias("label")).limit(0)
 
 
@@ -185,6 +226,7 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, size long, set_name binary, lead array<long>, bitmap binary, members binary"
     profiles = materialize(rows.mapInArrow(lambda batches: _profile(batches, width, percent, shared.value), schema), "profiles")
+    shared.destroy()
 
     equal = profiles.where("set_name is not null").groupBy("set_name").agg(F.min("id").alias("least"))
     leading = profiles.where("lead is not null").select(F.col("set_name").alias("node"), "size", "lead", "bitmap", "members")

@@ -86,7 +86,7 @@ def _find(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray) -> It
             pa.array(np.where(kinds == 1, own, one[at]).view(np.int64)),
             pa.array(np.where(kinds == 1, ~own, two[at]).view(np.int64)),
             pa.array(row_id[at].view(np.int64), mask=kinds == 2),
-            pa.array(row_text[at].view(np.int64)),
+            pa.array(row_text[at]),
             pa.array(start[at].astype(np.int32)),
             pa.array(np.concatenate([start[single], start[end], start[claims]]).astype(np.int32)),
             pa.array(np.where(kinds == 0, 1, 2).astype(np.int32)),
@@ -94,7 +94,7 @@ def _find(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray) -> It
         return pa.RecordBatch.from_arrays(columns, ["one", "two", "row_id", "row_text", "start", "last", "n"])
 
     for batch in batches:
-        keys = [batch.column(c).to_numpy().view(np.uint64) for c in ("row_id", "row_text")]
+        keys = batch.column("row_id").to_numpy().view(np.uint64), batch.column("row_text").to_numpy()
         for a, b, data, offsets in T.blocks(*T.text_bytes(batch.column("text"))):
             starts, ends, first = T.words(data, offsets)
             hashes = T.span_hashes(data, starts, ends)
@@ -127,7 +127,7 @@ def find_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", width: i
             yield _anchors(T.span_hashes(data, starts, ends), first, width)[3]
 
     shared = sketch.build(rows.select("text"), anchors, DEPTH)
-    schema = "one long, two long, row_id long, row_text long, start int, last int, n int"
+    schema = "one long, two long, row_id long, row_text int, start int, last int, n int"
     maybe = rows.mapInArrow(lambda batches: _find(batches, width, shared.value), schema)
     # A window comes at most once from each task here, so no group grows with the number of its copies.
     total = F.sum("n").over(Window.partitionBy("one", "two"))
@@ -136,7 +136,7 @@ def find_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", width: i
 
 
 def _keys(id: str, text: str) -> list[Column]:
-    return [F.xxhash64(F.col(id)).alias("row_id"), F.xxhash64(F.col(text), F.lit(1)).alias("row_text")]
+    return [F.xxhash64(F.col(id)).alias("row_id"), F.hash(F.col(text)).alias("row_text")]
 
 
 def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = WINDOW) -> DataFrame:

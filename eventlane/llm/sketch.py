@@ -16,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 
-#: Cells in all rows together; two bits each, so the broadcast is 64 MB at most, whatever the corpus.
+#: Cells in all rows together; two bits each, so the broadcast is 32 MB, whatever the corpus.
 #: Beyond about as many keys, cells fill up and the sketch tells fewer keys apart; users stay exact, but slower.
-CELLS = 1 << 28
+CELLS = 1 << 27
 BLOCK = 1 << 20
 #: Keys a task counts before it passes its counts on.
 HELD = 1 << 22
