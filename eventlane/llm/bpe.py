@@ -26,9 +26,11 @@ from eventlane.llm.text import expand
 PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces a worker remembers the ids of, about.  Beyond that it forgets all and starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Longer pieces are merged one by one, shorter ones many at once.
 TOGETHER = 64
+#: Bytes of padded pieces merged at once; each takes about a hundred bytes of working memory.
+TREE_BYTES = 1 << 18
 
 _NONE = np.int64(1) << 62
 
@@ -61,8 +63,9 @@ class Merger:
         low = 1
         for width in (4, 8, 16, 32, TOGETHER):
             chosen = np.flatnonzero((lengths >= low) & (lengths <= width))
-            for at in range(0, len(chosen), 1 << 14):
-                part = chosen[at : at + (1 << 14)]
+            step = TREE_BYTES // width
+            for at in range(0, len(chosen), step):
+                part = chosen[at : at + step]
                 found = self._together([pieces[i] for i in part], lengths[part], width)
                 order.append(part)
                 sizes.append(found[0])
@@ -208,7 +211,7 @@ def _encoder(shared, pattern: str) -> Encoder:
     return Encoder(shared.value, pattern)
 
 
-def _runs(batch: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
+def _runs(batch: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """Slices of about ``size`` bytes of text."""
     lengths = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False))
     at = 0

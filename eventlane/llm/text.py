@@ -23,7 +23,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 #: Bytes of text hashed at once; bounds the memory of the temporary arrays.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -90,7 +90,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # A polynomial modulo 2**64 from running sums: the base is odd, so its powers can be divided out.
-    power, inverse = _powers(1 << max(21, int(len(values)).bit_length()))
+    power, inverse = _powers(max(BLOCK_BYTES, 1 << int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + np.asarray(ends - starts).astype(np.uint64))
