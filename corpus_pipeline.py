@@ -33,8 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind; every document stays."""
-    found = pii.find_personal_data(F.col("text"), pii.learn_field(docs))
-    masked = docs.withColumn("text", pii.mask(F.col("text"), found["spans"]))
+    masked = docs.withColumn("text", pii.mask(F.col("text"), pii.learn_field(docs)))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

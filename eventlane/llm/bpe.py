@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlane.llm.text import expand
+from eventlane.llm.text import bound_batches, expand
 
 #: Letters come first because most pieces are words; no other part can match where they do.
 PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -226,6 +226,7 @@ def encode(text: Column, ranks: dict[bytes, int], spark: SparkSession, pattern:
 
     No special tokens are known: their names in a text are ordinary text.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(ranks)  # the vocabulary: a fixed size
 
     def ids(batch: pa.Array) -> pa.Array:

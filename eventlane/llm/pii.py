@@ -204,6 +204,7 @@ def learn_field(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> Fiel
     Each potential is a smoothed log-frequency.  Without any finds, shapes say
     nothing and linked mentions are nine times as likely to share their kind.
     """
+    T.bound_batches(df.sparkSession)
     rows = T.sample_rows(df.select(text).dropna(), text, sample)
     counted = rows.mapInArrow(_scan, "what string, shape string, value long, n long")
     shapes: dict[str, np.ndarray] = defaultdict(lambda: np.ones(NONE + 1))
@@ -214,6 +215,20 @@ def learn_field(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> Fiel
     return Field({s: np.log(v / v.sum()).tolist() for s, v in shapes.items()}, (min(1.0, ratio["link0"]), max(2.0, ratio["link1"])))
 
 
+def all_spans(text: str | None, model: Field) -> tuple[list[Span], list[Span]]:
+    """What the patterns find in a text, and the same with what the random field adds."""
+    base = base_spans(text) if text else []
+    if not base:  # without a certain mention nothing is there to be consistent with
+        return base, base
+    nodes = mentions(text, base)
+    if NONE not in nodes.kinds:
+        return base, base
+    chance = model.label(nodes)
+    best = chance[:, :NONE].argmax(axis=1)
+    new = [(s, int(k), e) for (s, e), own, k, p in zip(nodes.spans, nodes.kinds, best, chance) if own == NONE and p[k] > SURE]
+    return base, sorted(base + new)
+
+
 def find_personal_data(text: Column, model: Field) -> Column:
     """``base`` and ``spans``: arrays of kind, start and end (code points, end exclusive), by start, then kind.
 
@@ -221,23 +236,8 @@ def find_personal_data(text: Column, model: Field) -> Column:
     """
 
     def find(batch: pa.Array) -> pa.Array:
-        found = []
-        for text in batch.to_pylist():
-            base = base_spans(text) if text else []
-            spans = base
-            if base:  # without a certain mention nothing is there to be consistent with
-                nodes = mentions(text, base)
-                if NONE in nodes.kinds:
-                    chance = model.label(nodes)
-                    best = chance[:, :NONE].argmax(axis=1)
-                    new = [
-                        (s, int(k), e)
-                        for (s, e), own, k, p in zip(nodes.spans, nodes.kinds, best, chance)
-                        if own == NONE and p[k] > SURE
-                    ]
-                    spans = sorted(base + new)
-            found.append({"base": _named(base), "spans": _named(spans)})
-        return pa.array(found, _TYPE)
+        found = [all_spans(text, model) for text in batch.to_pylist()]
+        return pa.array([{"base": _named(base), "spans": _named(spans)} for base, spans in found], _TYPE)
 
     return F.arrow_udf(find, "base array<struct<kind string, start int, end int>>, spans array<struct<kind string, start int, end int>>")(text)
 
@@ -250,21 +250,18 @@ def _named(spans: list[Span]) -> list[dict]:
     return [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in spans]
 
 
-def mask(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; overlapping spans give one placeholder."""
+def mask(text: Column, model: Field) -> Column:
+    """The text with all personal data replaced by its kind in angle brackets; overlapping spans give one placeholder."""
 
-    def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def replace(batch: pa.Array) -> pa.Array:
         out = []
-        for own, found in zip(texts.to_pylist(), spans.to_pylist()):
-            if own is None or not found:
-                out.append(own)
-                continue
+        for own in batch.to_pylist():
             parts, at = [], 0
-            for s in found:
-                if s["start"] >= at:
-                    parts += [own[at : s["start"]], f"<{s['kind']}>"]
-                at = max(at, s["end"])
-            out.append("".join([*parts, own[at:]]))
+            for start, kind, end in all_spans(own, model)[1]:
+                if start >= at:
+                    parts += [own[at:start], f"<{KINDS[kind]}>"]
+                at = max(at, end)
+            out.append("".join([*parts, own[at:]]) if parts else own)
         return pa.array(out, pa.string())
 
-    return F.arrow_udf(replace, "string")(text, spans)
+    return F.arrow_udf(replace, "string")(text)

@@ -90,6 +90,7 @@ def with_metrics(df: DataFrame, text: str = "text") -> DataFrame:
             columns = [np.concatenate([p[m] for p in parts] or [np.zeros(0)]).astype(np.int64) for m in METRICS]
             yield pa.StructArray.from_arrays([pa.array(c) for c in columns], METRICS)
 
+    T.bound_batches(df.sparkSession)
     return df.withColumn("metrics", F.arrow_udf(counts, ", ".join(f"{m} long" for m in METRICS))(F.col(text)))
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from eventlane.llm.text import bound_batches
 
 #: Cells in all rows together; two bits each, so the broadcast is 32 MB, whatever the corpus.
 #: Beyond about as many keys, cells fill up and the sketch tells fewer keys apart; users stay exact, but slower.
@@ -67,6 +68,7 @@ def build(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
         if size:
             yield from _packed(held, depth)
 
+    bound_batches(df.sparkSession)
     parts = df.mapInArrow(count, "block int, cells binary")
     bits = np.zeros((2, CELLS // 8), np.uint8)
     size = BLOCK // 8

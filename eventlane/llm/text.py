@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = np.zeros(256, bool)
@@ -25,10 +25,23 @@ LOWER[65:91] += 32
 #: Bytes of text hashed at once; bounds the memory of the temporary arrays.
 BLOCK_BYTES = 1 << 19
 
+#: Bytes of rows that Spark passes to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session cut Arrow batches by bytes as well as by rows; a limit that it already has stays.
+
+    By rows alone a batch is 10,000 texts of any length, held by Spark and by the worker.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, BATCH_BYTES)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and each row's offsets; a null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
