@@ -34,12 +34,16 @@ def cells(keys: np.ndarray, depth: int) -> list[np.ndarray]:
     return [((keys >> np.uint64(32 * (row % 2)) & np.uint64(0xFFFFFFFF)) % np.uint64(width)).astype(np.uint32) + np.uint32(row * width) for row in range(depth)]
 
 
-def _packed(keys: list[np.ndarray], depth: int) -> Iterator[pa.RecordBatch]:
-    found, counts = np.unique(np.concatenate(cells(np.concatenate(keys), depth)), return_counts=True)
-    edges = np.searchsorted(found, np.arange(0, CELLS + 1, BLOCK))
-    packed = (found % BLOCK).astype(np.uint32) | np.minimum(counts, _MOST).astype(np.uint32) << np.uint32(20)
+def _packed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    found = np.concatenate(held)
+    found.sort()
+    edges = np.searchsorted(found, np.arange(0, CELLS + 1, BLOCK, dtype=np.uint32))
     full = np.flatnonzero(np.diff(edges))
-    yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([packed[edges[b] : edges[b + 1]].tobytes() for b in full], pa.binary())], ["block", "cells"])
+    packed = []
+    for block in full:
+        cell, counts = np.unique(found[edges[block] : edges[block + 1]], return_counts=True)
+        packed.append((cell % np.uint32(BLOCK) | np.minimum(counts, _MOST).astype(np.uint32) << np.uint32(20)).tobytes())
+    yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(packed, pa.binary())], ["block", "cells"])
 
 
 def _merge(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,13 +64,13 @@ def build(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
         size = 0
         for batch in batches:
             for part in keys(batch):
-                held.append(part)
+                held += cells(part, depth)
                 size += len(part)
                 if size > HELD:
-                    yield from _packed(held, depth)
+                    yield from _packed(held)
                     held, size = [], 0
         if size:
-            yield from _packed(held, depth)
+            yield from _packed(held)
 
     bound_batches(df.sparkSession)
     parts = df.mapInArrow(count, "block int, cells binary")
