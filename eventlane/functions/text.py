@@ -15,6 +15,8 @@ _OUTER_SPACE = r"^\s+|\s+$"
 # Timestamps are rendered with this layout wherever they become text.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+_ISO_TIMESTAMP = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,6 +32,8 @@ def parse_timestamp(c: Column | str, strict: bool = True) -> Column:
     a broken file; ``strict=False`` turns it into null instead.
     """
     c = _col(c)
+    # The cast alone also takes bare years, single digits and zone names; marked, such text fails it.
+    c = F.when(c.rlike(_ISO_TIMESTAMP), c).otherwise(F.concat(F.lit("not ISO 8601: "), c))
     return c.cast("timestamp_ntz") if strict else c.try_cast("timestamp_ntz")
 
 

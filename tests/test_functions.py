@@ -99,3 +99,11 @@ def test_utc_date_ignores_session_zone(spark):
             assert str(df.select(utc_date("t")).first()[0]) == "2024-03-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("text", ["2024", "2024-3-5 1:2:3", "2024-03-05 14:22:01 Europe/Paris", "2024-03-05", "14:22:01", ""])
+def test_parse_timestamp_takes_only_full_iso_text(spark, text):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(parse_timestamp("t", strict=False)).first()[0] is None
+    with pytest.raises(Exception, match="not ISO 8601"):
+        df.select(parse_timestamp("t")).collect()
