@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.functions import month_index, period_label
@@ -15,8 +15,18 @@ _DIGITS = r"^[0-9]+$"
 _YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}$"
 
 
-def _field(name: str):
-    return F.trim(F.get_json_object(F.col("conf"), f"$.{name}"))
+def _is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is also tried inside an
+    object and a list: what follows the value would break at least one of them.
+    """
+    tries = [F.concat(F.lit(a), text, F.lit(b)) for a, b in (('{"conf":', "}"), ("[", "]"))]
+    return F.try_parse_json(tries[0]).isNotNull() & F.try_parse_json(tries[1]).isNotNull()
+
+
+def _field(name: str) -> Column:
+    return F.when(_is_json(F.col("conf")), F.trim(F.get_json_object(F.col("conf"), f"$.{name}")))
 
 
 RESOLVE_REQUESTS_SQL = """
@@ -62,7 +72,7 @@ def resolve_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     month of the range has files.  Anything else is rejected with a reason.
     """
     periods = files.select(month_index("period_year", "period_month").alias("_m")).distinct()
-    valid_json = F.get_json_object(F.col("conf"), "$").isNotNull()
+    valid_json = _is_json(F.col("conf"))
     month_txt, year_txt, first_txt, last_txt = _field("month"), _field("year"), _field("first"), _field("last")
     is_backfill = (F.col("run_type") == "backfill") | first_txt.isNotNull() | last_txt.isNotNull()
 
@@ -73,8 +83,9 @@ def resolve_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
         )
 
     month_ok = month_txt.rlike(_DIGITS) & year_txt.rlike(_DIGITS)
-    month_val = F.when(month_ok, month_txt.cast("int"))
-    single_idx = F.when(month_ok & month_val.between(1, 12), year_txt.cast("int") * 12 + month_val - 1)
+    month_val, year_val = month_txt.try_cast("int"), year_txt.try_cast("int")
+    in_range = F.coalesce(month_val.between(1, 12) & year_val.between(1, 9999), F.lit(False))
+    single_idx = F.when(month_ok & in_range, year_val * 12 + month_val - 1)
     lo = F.when(is_backfill, ym_index(first_txt)).otherwise(single_idx)
     hi = F.when(is_backfill, ym_index(last_txt)).otherwise(single_idx)
     shape_reason = (
@@ -85,7 +96,7 @@ def resolve_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
         .when(is_backfill & (ym_index(first_txt) > ym_index(last_txt)), "first is after last")
         .when(~is_backfill & (month_txt.isNull() | year_txt.isNull()), "month or year missing")
         .when(~is_backfill & ~month_ok, "month or year is not a number")
-        .when(~is_backfill & ~month_val.between(1, 12), "month out of range")
+        .when(~is_backfill & ~in_range, "month or year out of range")
     )
     shaped = requests.select(
         "request_id", "requested_at", "run_type", shape_reason.alias("_shape"), lo.alias("_lo"), hi.alias("_hi")

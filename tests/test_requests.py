@@ -34,6 +34,11 @@ def test_odd_configurations(spark):
         (8, t, "manual", "not json"),
         (9, t, "scheduled", None),
         (10, t, "backfill", '{"first": "2024-03", "last": "2024-05"}'),
+        (11, t, "manual", "{'month': 3, 'year': 2024}"),
+        (12, t, "manual", '{"month": 3, "year": 2024} and more'),
+        (13, t, "manual", '{"month": 3, "year": 2024}} and more'),
+        (14, t, "manual", '{"month": 99999999999, "year": 2024}'),
+        (15, t, "manual", '{"month": 3, "year": 999999999}'),
     ]
     req = spark.createDataFrame(rows, "request_id long, requested_at timestamp, run_type string, conf string")
     files = spark.createDataFrame([(2024, 1), (2024, 2), (2024, 3)], "period_year int, period_month int")
@@ -41,5 +46,5 @@ def test_odd_configurations(spark):
     assert got[1] == ("accepted", "2024-03", "2024-03")
     assert got[2] == ("accepted", "2024-03", "2024-03")
     assert got[6] == ("accepted", "2024-01", "2024-03")
-    for rid in (3, 4, 5, 7, 8, 9, 10):
+    for rid in (3, 4, 5, 7, *range(8, 16)):
         assert got[rid] == ("rejected", None, None), rid
