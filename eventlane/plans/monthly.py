@@ -129,7 +129,20 @@ def load_month(
 
 
 def quarantine_path(root: str, year: int, month: int) -> str:
-    return f"{root.rstrip('/')}/{int(year):04d}/{int(month):02d}"
+    """The folder of one period's rejected rows; ``root`` reads as one table of all periods."""
+    return f"{root.rstrip('/')}/period_year={int(year)}/period_month={int(month)}"
+
+
+def replace_quarantine(bad: DataFrame, loaded: DataFrame, root: str) -> None:
+    """Record the rejected rows of every period in ``loaded``, in place of those of its earlier load.
+
+    A corrected month may have none left: its folder then holds an empty table.
+    """
+    bad = materialize(bad, "rejected")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(root)
+    clean = loaded.select(*PERIOD).distinct().join(bad.select(*PERIOD).distinct(), PERIOD, "left_anti")
+    for year, month in clean.collect():  # bounded by the calendar
+        bad.drop(*PERIOD).limit(0).write.mode("overwrite").parquet(quarantine_path(root, year, month))
 
 
 def _load_with_quarantine(batch: DataFrame, target: TargetTable, quarantine_root: str, year: int, month: int) -> DataFrame:
@@ -153,7 +166,7 @@ def load_month_quarantine(
     """Like ``load_month``, but invalid rows are set aside with their reasons.
 
     Rows with a null or over-long value, and every row of an id repeated in
-    the batch, go to ``<quarantine_root>/YYYY/MM`` (one row per row, reason and
+    the batch, go to that month's ``quarantine_path`` (one row per row, reason and
     column) and are not loaded; the rest is upserted.  Reruns give the same
     target and the same quarantine.
     """
@@ -226,7 +239,11 @@ def apply_period_loads(
     valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=group)
     # Rejected rows are always recorded, beside the target where no folder is named.
     quarantine = (quarantine_root or f"{target.location}-quarantine").rstrip("/")
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(f"{quarantine}/by_period")
+    if load_cols:
+        # Each of a month's loads brings other files, so each keeps its own record.
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*group).parquet(f"{quarantine}-by-load")
+    else:
+        replace_quarantine(bad, load_rank, quarantine)
     ranked = valid.join(load_rank, group)
     target.upsert(latest_row_per_id(ranked, "load_rank"))
     return target.read()
