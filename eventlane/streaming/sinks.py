@@ -61,4 +61,6 @@ def run_available(
         .start()
     )
     query.awaitTermination()
-    return latest_snapshot(stream.sparkSession, output)
+    result = latest_snapshot(stream.sparkSession, output)
+    # Nothing has ever arrived: an empty table.
+    return stream.sparkSession.createDataFrame([], stream.schema) if result is None else result
