@@ -13,27 +13,19 @@ from eventlane.operators.duplicates import (
 COLS = ["id", "email", "name"]
 
 
-def _ids(spark, rows):
-    df = spark.createDataFrame(rows, "id string, email string, name string")
-    out = rekey_id_collisions(df, COLS)
-    return [r["id"] for r in out.collect()], out
-
-
-def test_no_duplicates(spark):
-    ids, _ = _ids(spark, [("1", "a@example.com", "Alice"), ("2", "b@example.com", "Bob"), ("3", "c@example.com", "Charlie")])
-    assert sorted(ids) == ["1", "2", "3"]
-
-
-def test_true_duplicates_keep_their_id(spark):
-    ids, _ = _ids(spark, [("1", "a@example.com", "Alice"), ("1", "a@example.com", "Alice"), ("2", "b@example.com", "Bob")])
-    assert sorted(ids) == ["1", "1", "2"]
-
-
-def test_false_duplicates_get_distinct_ids(spark):
-    ids, out = _ids(spark, [("1", "a@example.com", "Alice"), ("1", "different@example.com", "Alice"), ("2", "b@example.com", "Bob")])
-    assert len(set(ids)) == 3
-    # The row first by content keeps the id.
-    assert out.where(F.col("id") == "1").first()["email"] == "a@example.com"
+def test_rows_keep_ids_that_do_not_collide(spark):
+    events = spark.createDataFrame([("e1", "/cart", "view"), ("e2", "/cart", "view"), (None, "/", "click")], "id string, uri string, action string")
+    assert sorted(rekey_id_collisions(events, events.columns).collect(), key=str) == sorted(events.collect(), key=str)
+
+
+def test_an_id_on_two_pages_stays_with_the_first(spark):
+    events = spark.createDataFrame([("e1", "/pay", "view"), ("e1", "/cart", "view"), ("e1", "/cart", "view")], "id string, uri string, action string")
+    by_uri = {}
+    for row in rekey_id_collisions(events, events.columns).collect():
+        by_uri.setdefault(row.uri, []).append(row.id)
+    # Exact copies go together, whichever id they get.
+    assert by_uri["/cart"] == ["e1", "e1"]
+    assert len(by_uri["/pay"]) == 1 and by_uri["/pay"][0] != "e1"
 
 
 def test_dedup_then_rekey_gives_unique_ids_for_every_group_shape(spark):
