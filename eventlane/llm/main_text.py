@@ -1,20 +1,21 @@
 """The main text of web pages, by deducing each host's page template.
 
-Pages of one host come from one template.  Elements that occur equally often on
-every page of the host form an equivalence class; the classes that occur once on
-most pages, nested by their place in the page, are the template.  The element of
-the template that holds the host's running text is where the article stands, and
-what fills it on a page is that page's text.
-
-Occurrence vectors over all pages of a host are never gathered.  Each element
-has the sum of one hash per page and count, and equal vectors give equal sums,
-so the classes come from one aggregation however many pages a host has.
+Pages of one host come from one template.  Its tokens are the elements of a page
+and its blocks of text.  Tokens that occur equally often on every page of the
+host form an equivalence class.  Classes of several tokens that span nearly all
+pages are the template; what varies between their members are its slots, and the
+slots outside page furniture hold a page's text.
+
+Occurrence vectors over all pages of a host are never gathered.  Each token has
+the sum of one hash per page and count, and equal vectors give equal sums, so
+the classes come from one aggregation however many pages a host has.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.llm.url_filter import host_of
+from eventlane.session import materialize
 
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -47,6 +49,8 @@ NAMES = frozenset(
 )
 _HEADERS = frozenset(["header", "page-header", "site-header"])
 _SIBLINGS = frozenset("dd dt li option p td th tr".split())
+#: Elements that are parts of the passage around them, not passages of their own.
+PARTS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup li p pre td th tr".split())
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+')*+[^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
@@ -54,16 +58,19 @@ _TAG = re.compile(
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLOSE = {name: re.compile(f"</{name}", re.I) for name in RAW}
 
-#: Elements counted in a task before their counts are passed on.
+#: Tokens counted in a task before their counts are passed on.
 HELD = 50_000
+#: Percent of a host's pages that a class of the template spans, and its least number of tokens.
+SUPPORT = 90
+TOKENS = 2
 
 
 def _is_furniture(name: str, labels: list[str]) -> bool:
     return name in FURNITURE or any(x in _HEADERS or not NAMES.isdisjoint(re.split("[^a-z0-9]+", x)) for x in labels)
 
 
-def walk(page: str) -> Iterator[tuple[str, int, int, str, bool]]:
-    """Events of a page in order: kind, place, depth, value, whether outside all furniture.
+def walk(page: str) -> Iterator[tuple[str, int, str, bool]]:
+    """Events of a page in order: kind, place, value, whether outside all furniture.
 
     ``open`` and ``close`` come for block elements, with the element's name;
     ``break`` for a tag that only ends a block; ``text`` for text between tags, as
@@ -73,19 +80,19 @@ def walk(page: str) -> Iterator[tuple[str, int, int, str, bool]]:
     open_names: dict[str, int] = {}
     place, clean = 0, True
 
-    def pop() -> tuple[str, int, int, str, bool]:
+    def pop() -> tuple[str, int, str, bool]:
         nonlocal place, clean
         name, here, was_clean = stack.pop()
         open_names[name] -= 1
         place, clean = stack[-1][1:] if stack else (0, True)
-        return "close", here, len(stack), name, was_clean
+        return "close", here, name, was_clean
 
     at = 0
     while at < len(page):
         m = _TAG.search(page, at)
         end = m.start() if m else len(page)
         if end > at:
-            yield "text", place, len(stack), page[at:end], clean
+            yield "text", place, page[at:end], clean
         if not m:
             break
         at = m.end()
@@ -98,16 +105,16 @@ def walk(page: str) -> Iterator[tuple[str, int, int, str, bool]]:
                     yield pop()
                 yield pop()
             elif name in BLOCKS:
-                yield "break", place, len(stack), name, clean
+                yield "break", place, name, clean
             continue
         if name in BLOCKS:
             while open_names.get("p") or stack and name in _SIBLINGS and stack[-1][0] == name:
                 yield pop()
         if name in VOID:
             if name == "br":
-                yield "text", place, len(stack), " ", clean
+                yield "text", place, " ", clean
             elif name in BLOCKS:
-                yield "break", place, len(stack), name, clean
+                yield "break", place, name, clean
             continue
         if name in BLOCKS or name in FURNITURE:
             found = _NAMED.findall(m[3]) if m[3] else []
@@ -116,7 +123,7 @@ def walk(page: str) -> Iterator[tuple[str, int, int, str, bool]]:
             clean = clean and not _is_furniture(name, labels)
             stack.append((name, place, clean))
             open_names[name] = open_names.get(name, 0) + 1
-            yield "open", place, len(stack), name, clean
+            yield "open", place, name, clean
         if name in RAW:
             close = _CLOSE[name].search(page, at)
             at = close.start() if close else len(page)
@@ -124,35 +131,60 @@ def walk(page: str) -> Iterator[tuple[str, int, int, str, bool]]:
         yield pop()
 
 
+def read_blocks(page: str) -> tuple[list[tuple[str, int, int]], Counter]:
+    """The blocks of text outside furniture, with the token and passage of each, and how often each element occurs."""
+    blocks: list[tuple[str, int, int]] = []
+    elements: Counter = Counter()
+    passages, opened = [0], 0
+    parts: list[str] = []
+    at = 0
+
+    def end_block() -> None:
+        text = " ".join(references.unescape("".join(parts)).split())
+        if text:
+            blocks.append((text, at << 31 ^ crc32(text.encode("utf-8", "replace")), passages[-1]))
+        parts.clear()
+
+    for kind, place, value, clean in walk(page):
+        if kind == "text":
+            if clean:
+                parts.append(value)
+                at = place
+            continue
+        if parts:
+            end_block()
+        if kind == "open":
+            opened += 1
+            passages.append(passages[-1] if value in PARTS else opened)
+            elements[place] += clean
+        elif kind == "close":
+            passages.pop()
+    end_block()
+    return blocks, +elements
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[tuple[str, int, int, bool], list[int]] = {}
+    totals: dict[tuple[str, str, int], list[int]] = {}
 
     def rows() -> pa.RecordBatch:
         columns = [*zip(*(k + tuple(v) for k, v in totals.items()))]
         totals.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["host", "place", "depth", "named", "pages", "times", "print", "chars"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["host", "sort", "token", "pages", "times", "print", "low", "high"])
 
     for batch in batches:
-        for host, key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "html"))):
-            seen: dict[tuple[int, int, bool], list[int]] = {}
-            held = [0]  # characters in each open element, the page itself first
-            for kind, place, depth, value, clean in walk(page or ""):
-                if kind == "open":
-                    held.append(0)
-                elif kind == "close":
-                    chars = held.pop()
-                    held[-1] += chars
-                    if clean:
-                        own = seen.setdefault((place, depth, value in ("article", "main")), [0, 0])
-                        own[0] += 1
-                        own[1] += chars
-                elif kind == "text" and clean:
-                    held[-1] += len(value.strip())
-            seen[0, 0, False] = [1, held[0]]
-            for (place, depth, named), (times, chars) in seen.items():
-                own = totals.setdefault((host, place, depth, named), [0, 0, 0, 0])
-                for i, value in enumerate((1, times, (key * (2 * times + 1)) % (1 << 32), chars)):
+        for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
+            blocks, elements = read_blocks(page or "")
+            if not blocks:
+                continue
+            key = crc32(repr([token for _, token, _ in blocks]).encode())
+            seen = Counter(("text", token) for _, token, _ in blocks)
+            seen.update({("element", place): times for place, times in elements.items()})
+            seen["page", 0] = 1
+            for (sort, token), times in seen.items():
+                own = totals.setdefault((host, sort, token), [0, 0, 0, key, key])
+                for i, value in enumerate((1, times, (key * (2 * times + 1)) % (1 << 32))):
                     own[i] += value
+                own[3:] = min(own[3], key), max(own[4], key)
             if len(totals) > HELD:
                 yield rows()
     if totals:
@@ -160,50 +192,38 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deduce_templates(df: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """For every host, ``article``: the place of the element that its pages have their text in.
+    """For every host, ``fixed``: the blocks of text that belong to its template.
 
-    An element belongs to the template when its class occurs once on each of at
-    least half of the host's pages.  Among these, an ``article`` or ``main``
-    element is taken, else the innermost one with nine tenths of the text.
+    Pages without text don't count.  A class of the template has at least two
+    tokens and spans nine tenths of the host's pages.  Text that only copies of
+    one page share is no part of it.
     """
-    pages = df.select(host_of(F.col(url)).alias("host"), F.crc32(F.encode(F.coalesce(html, F.lit("")), "UTF-8")).alias("key"), F.col(html).alias("html"))
-    schema = "host string, place long, depth long, named boolean, pages long, times long, print long, chars long"
-    places = pages.mapInArrow(_count, schema).groupBy("host", "place", "depth", "named").agg(*[F.sum(c).alias(c) for c in ("pages", "times", "print", "chars")])
-    # Elements with equal occurrence vectors are one class; its members share pages, times and print.
-    member = F.struct("place", "depth", "named", "chars")
-    classes = places.groupBy("host", "pages", "times", "print").agg(F.collect_list(member).alias("members"))
-    valid = classes.where("times = pages").select("host", "pages", F.explode("members").alias("m")).select("host", "pages", "m.*")
-    whole = places.where("place = 0").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    inside = valid.join(whole, "host").where("place != 0 and 2 * pages >= all_pages and (named or 10 * chars >= 9 * all_chars)")
-    return inside.groupBy("host").agg(F.max_by("place", F.struct("named", "pages", "depth", "chars", "place")).alias("article"))
-
-
-def slot_text(page: str, article: int | None) -> str:
-    """The blocks of text inside the article's element, or of the whole page where it is missing, joined by an empty line."""
-    whole: list[str] = []
-    inner: list[str] = []
-    block: list[str] = []
-    inside = 0
-    met = False
-    for kind, place, _, value, clean in walk(page):
-        if kind == "text":
-            if clean:
-                block.append(value)
-            continue
-        if block:
-            text = " ".join(references.unescape("".join(block)).split())
-            if text:
-                whole.append(text)
-                if inside:
-                    inner.append(text)
-            block = []
-        if place == article and kind != "break":
-            inside += 1 if kind == "open" else -1
-            met = True
-    text = " ".join(references.unescape("".join(block)).split())
-    if text:
-        whole.append(text)
-    return "\n\n".join(inner if met else whole)
+    schema = "host string, sort string, token long, pages long, times long, print long, low long, high long"
+    counted = df.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(_count, schema)
+    sums = [*[F.sum(c).alias(c) for c in ("pages", "times", "print")], F.min("low").alias("low"), F.max("high").alias("high")]
+    tokens = materialize(counted.groupBy("host", "sort", "token").agg(*sums).where("low != high"), "tokens")
+    whole = tokens.where("sort = 'page'").select("host", F.col("pages").alias("all_pages"))
+    wide = tokens.join(whole, "host").where(F.col("pages") * 100 >= F.col("all_pages") * SUPPORT)
+    # Tokens with equal occurrence vectors are one class; its members share pages, times and print.
+    members = [F.count("*").alias("members"), F.collect_list(F.when(F.col("sort") == "text", F.col("token"))).alias("texts")]
+    classes = wide.groupBy("host", "pages", "times", "print").agg(*members).where(F.col("members") >= TOKENS)
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
+
+
+def slot_text(page: str, fixed: list[int] | None) -> str:
+    """The blocks of text in the template's slots, joined by an empty line.
+
+    A slot runs from the first to the last block of a passage that is not fixed,
+    so a sentence that every article repeats in its middle stays.
+    """
+    template = frozenset(fixed or ())
+    blocks = read_blocks(page)[0]
+    slots: dict[int, tuple[int, int]] = {}
+    for i, (_, token, passage) in enumerate(blocks):
+        if token not in template:
+            slots[passage] = slots.get(passage, (i, i))[0], i
+    none = (1, 0)
+    return "\n\n".join(text for i, (text, _, passage) in enumerate(blocks) if slots.get(passage, none)[0] <= i <= slots.get(passage, none)[1])
 
 
 def extract_text(df: DataFrame, templates: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -213,10 +233,10 @@ def extract_text(df: DataFrame, templates: DataFrame, url: str = "url", html: st
     space, and blocks stand in page order with an empty line between them.
     """
 
-    def extract(pages: pa.Array, articles: pa.Array) -> pa.Array:
-        return pa.array([slot_text(p or "", a) for p, a in zip(pages.to_pylist(), articles.to_pylist())], pa.string())
+    def extract(pages: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([slot_text(p or "", f) for p, f in zip(pages.to_pylist(), fixed.to_pylist())], pa.string())
 
-    places = templates.select(F.col("host").alias("_host"), F.col("article").alias("_article"))
-    joined = df.withColumn("_host", host_of(F.col(url))).join(places, "_host", "left")
-    text: Column = F.arrow_udf(extract, "string")(F.col(html), F.col("_article"))
-    return joined.withColumn("text", text).drop("_host", "_article")
+    texts = templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"))
+    joined = df.withColumn("_host", host_of(F.col(url))).join(texts, "_host", "left")
+    text: Column = F.arrow_udf(extract, "string")(F.col(html), F.col("_fixed"))
+    return joined.withColumn("text", text).drop("_host", "_fixed")

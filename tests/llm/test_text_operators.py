@@ -126,6 +126,18 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert (found[9], found[10]) == ("", "alone")
 
 
+def main_texts(spark, page, count=6):
+    rows = [(n, "http://h.org/", page.replace("{n}", str(n))) for n in range(count)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in main_text.extract_text(pages, main_text.deduce_templates(pages)).orderBy("page_id").collect()]
+
+
+def test_text_on_every_page_is_no_main_text_whatever_its_element(spark):
+    page = "<body><div>Home <a>About</a></div><div><p>Story {n}<p>It goes on {n}</div><div class=x>All rights reserved</div>"
+    assert main_texts(spark, page)[3] == "Story 3\n\nIt goes on 3"
+    assert main_texts(spark, page.replace("{n}", "7"))[3].startswith("Home About\n\nStory 7")  # copies of one page show no template
+
+
 def test_quality_learns_which_texts_are_bad(spark):
     good = [prose(n, 120) for n in range(60)]
     bad = [" ".join(w + "###" for w in prose(n, 120).split()) for n in range(6)] + ["same old line\n" * 40] * 3
