@@ -138,6 +138,13 @@ def test_text_on_every_page_is_no_main_text_whatever_its_element(spark):
     assert main_texts(spark, page.replace("{n}", "7"))[3].startswith("Home About\n\nStory 7")  # copies of one page show no template
 
 
+def test_all_varying_text_outside_furniture_is_main_text(spark):
+    long = "words of a long article " * 20
+    assert main_texts(spark, f"<body><h1>Head {{n}}</h1><div class=content>{long}{{n}}</div>")[2].startswith("Head 2\n\nwords")
+    teaser = f"<main><div><p>{long}{{n}}</div><article>Teaser {{n}}</article></main>"
+    assert main_texts(spark, teaser)[2] == f"{long}2\n\nTeaser 2"
+
+
 def test_quality_learns_which_texts_are_bad(spark):
     good = [prose(n, 120) for n in range(60)]
     bad = [" ".join(w + "###" for w in prose(n, 120).split()) for n in range(6)] + ["same old line\n" * 40] * 3
