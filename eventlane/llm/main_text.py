@@ -16,7 +16,7 @@ from __future__ import annotations
 import html as references
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import pyarrow as pa
@@ -41,7 +41,9 @@ FURNITURE = frozenset(
     "aside button canvas dialog footer form head header iframe input menu nav noembed noframes noscript object script select style"
     " svg template textarea title".split()
 )
-#: Words in an element's class or id that mark it the same way.
+#: Elements that no class or id marks as furniture.
+WHOLE = frozenset("article body html main".split())
+#: Words in an element's class or id that mark it the same way, unless it holds most of the text of its pages.
 NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login masthead menu"
     " modal nav navbar navigation newsletter notice notices popup promo promoted related replies share sharing sidebar signup social sponsor"
@@ -65,16 +67,17 @@ SUPPORT = 90
 TOKENS = 2
 
 
-def _is_furniture(name: str, labels: list[str]) -> bool:
-    return name in FURNITURE or any(x in _HEADERS or not NAMES.isdisjoint(re.split("[^a-z0-9]+", x)) for x in labels)
+def _is_marked(name: str, labels: list[str]) -> bool:
+    return name not in WHOLE and any(x in _HEADERS or not NAMES.isdisjoint(re.split("[^a-z0-9]+", x)) for x in labels)
 
 
-def walk(page: str) -> Iterator[tuple[str, int, str, bool]]:
+def walk(page: str, is_furniture: Callable[[int], bool]) -> Iterator[tuple[str, int, str, bool]]:
     """Events of a page in order: kind, place, value, whether outside all furniture.
 
     ``open`` and ``close`` come for block elements, with the element's name;
     ``break`` for a tag that only ends a block; ``text`` for text between tags, as
-    written.  A place is a hash of the names, classes and ids from the root down.
+    written.  A place is a hash of the names, classes and ids from the root down;
+    ``is_furniture`` decides for the places of elements whose class or id marks them.
     """
     stack: list[tuple[str, int, bool]] = []
     open_names: dict[str, int] = {}
@@ -120,7 +123,7 @@ def walk(page: str) -> Iterator[tuple[str, int, str, bool]]:
             found = _NAMED.findall(m[3]) if m[3] else []
             labels = " ".join(a or b or c for a, b, c in found).lower().split()
             place = crc32(" ".join([name, *sorted(labels)]).encode(), place)
-            clean = clean and not _is_furniture(name, labels)
+            clean = clean and name not in FURNITURE and not (_is_marked(name, labels) and is_furniture(place))
             stack.append((name, place, clean))
             open_names[name] = open_names.get(name, 0) + 1
             yield "open", place, name, clean
@@ -131,10 +134,11 @@ def walk(page: str) -> Iterator[tuple[str, int, str, bool]]:
         yield pop()
 
 
-def read_blocks(page: str) -> tuple[list[tuple[str, int, int]], Counter]:
-    """The blocks of text outside furniture, with the token and passage of each, and how often each element occurs."""
+def read_blocks(page: str, is_furniture: Callable[[int], bool]) -> tuple[list[tuple[str, int, int]], dict[int, list[int]]]:
+    """The blocks of text outside furniture, with the token and passage of each, and every element's number and characters."""
     blocks: list[tuple[str, int, int]] = []
-    elements: Counter = Counter()
+    elements: dict[int, list[int]] = {}
+    held = [0]  # characters in each open element, the page itself first
     passages, opened = [0], 0
     parts: list[str] = []
     at = 0
@@ -143,9 +147,10 @@ def read_blocks(page: str) -> tuple[list[tuple[str, int, int]], Counter]:
         text = " ".join(references.unescape("".join(parts)).split())
         if text:
             blocks.append((text, at << 31 ^ crc32(text.encode("utf-8", "replace")), passages[-1]))
+            held[-1] += len(text)
         parts.clear()
 
-    for kind, place, value, clean in walk(page):
+    for kind, place, value, clean in walk(page, is_furniture):
         if kind == "text":
             if clean:
                 parts.append(value)
@@ -156,11 +161,17 @@ def read_blocks(page: str) -> tuple[list[tuple[str, int, int]], Counter]:
         if kind == "open":
             opened += 1
             passages.append(passages[-1] if value in PARTS else opened)
-            elements[place] += clean
+            held.append(0)
         elif kind == "close":
             passages.pop()
+            chars = held.pop()
+            held[-1] += chars
+            if clean:
+                own = elements.setdefault(place, [0, 0])
+                own[0] += 1
+                own[1] += chars
     end_block()
-    return blocks, +elements
+    return blocks, elements
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,22 +180,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         columns = [*zip(*(k + tuple(v) for k, v in totals.items()))]
         totals.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["host", "sort", "token", "pages", "times", "print", "low", "high"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["host", "sort", "token", "pages", "times", "print", "chars", "around", "low", "high"])
 
     for batch in batches:
         for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
-            blocks, elements = read_blocks(page or "")
+            marked: set[int] = set()
+            blocks, elements = read_blocks(page or "", lambda place: marked.add(place) or False)
             if not blocks:
                 continue
             key = crc32(repr([token for _, token, _ in blocks]).encode())
-            seen = Counter(("text", token) for _, token, _ in blocks)
-            seen.update({("element", place): times for place, times in elements.items()})
-            seen["page", 0] = 1
-            for (sort, token), times in seen.items():
-                own = totals.setdefault((host, sort, token), [0, 0, 0, key, key])
-                for i, value in enumerate((1, times, (key * (2 * times + 1)) % (1 << 32))):
+            around = sum(len(text) for text, _, _ in blocks)
+            seen = {("text", token): (times, 0) for token, times in Counter(token for _, token, _ in blocks).items()}
+            seen |= {("marked" if place in marked else "element", place): own for place, own in elements.items()}
+            seen["page", 0] = 1, around
+            for (sort, token), (times, chars) in seen.items():
+                own = totals.setdefault((host, sort, token), [0, 0, 0, 0, 0, key, key])
+                for i, value in enumerate((1, times, (key * (2 * times + 1)) % (1 << 32), chars, around)):
                     own[i] += value
-                own[3:] = min(own[3], key), max(own[4], key)
+                own[5:] = min(own[5], key), max(own[6], key)
             if len(totals) > HELD:
                 yield rows()
     if totals:
@@ -192,32 +205,35 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deduce_templates(df: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """For every host, ``fixed``: the blocks of text that belong to its template.
+    """For every host, ``fixed``: the blocks of text that belong to its template, and ``spared``: places that are no furniture.
 
     Pages without text don't count.  A class of the template has at least two
     tokens and spans nine tenths of the host's pages.  Text that only copies of
-    one page share is no part of it.
+    one page share is no part of it.  An element marked as furniture by its class
+    or id is spared when it holds most of the text of the pages that have it.
     """
-    schema = "host string, sort string, token long, pages long, times long, print long, low long, high long"
+    schema = "host string, sort string, token long, pages long, times long, print long, chars long, around long, low long, high long"
     counted = df.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(_count, schema)
-    sums = [*[F.sum(c).alias(c) for c in ("pages", "times", "print")], F.min("low").alias("low"), F.max("high").alias("high")]
-    tokens = materialize(counted.groupBy("host", "sort", "token").agg(*sums).where("low != high"), "tokens")
+    sums = [*[F.sum(c).alias(c) for c in ("pages", "times", "print", "chars", "around")], F.min("low").alias("low"), F.max("high").alias("high")]
+    tokens = materialize(counted.groupBy("host", "sort", "token").agg(*sums).where("low != high or sort = 'marked'"), "tokens")
     whole = tokens.where("sort = 'page'").select("host", F.col("pages").alias("all_pages"))
-    wide = tokens.join(whole, "host").where(F.col("pages") * 100 >= F.col("all_pages") * SUPPORT)
+    wide = tokens.where("low != high").join(whole, "host").where(F.col("pages") * 100 >= F.col("all_pages") * SUPPORT)
     # Tokens with equal occurrence vectors are one class; its members share pages, times and print.
     members = [F.count("*").alias("members"), F.collect_list(F.when(F.col("sort") == "text", F.col("token"))).alias("texts")]
     classes = wide.groupBy("host", "pages", "times", "print").agg(*members).where(F.col("members") >= TOKENS)
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
+    spared = tokens.where("sort = 'marked' and 2 * chars > around").select("host", F.array().cast("array<long>").alias("texts"), F.col("token").alias("place"))
+    found = classes.select("host", "texts", F.lit(None).cast("long").alias("place")).union(spared)
+    return found.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"), F.collect_list("place").alias("spared"))
 
 
-def slot_text(page: str, fixed: list[int] | None) -> str:
+def slot_text(page: str, fixed: list[int] | None, spared: list[int] | None) -> str:
     """The blocks of text in the template's slots, joined by an empty line.
 
     A slot runs from the first to the last block of a passage that is not fixed,
     so a sentence that every article repeats in its middle stays.
     """
-    template = frozenset(fixed or ())
-    blocks = read_blocks(page)[0]
+    template, text_places = frozenset(fixed or ()), frozenset(spared or ())
+    blocks = read_blocks(page, lambda place: place not in text_places)[0]
     slots: dict[int, tuple[int, int]] = {}
     for i, (_, token, passage) in enumerate(blocks):
         if token not in template:
@@ -233,10 +249,11 @@ def extract_text(df: DataFrame, templates: DataFrame, url: str = "url", html: st
     space, and blocks stand in page order with an empty line between them.
     """
 
-    def extract(pages: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array([slot_text(p or "", f) for p, f in zip(pages.to_pylist(), fixed.to_pylist())], pa.string())
+    def extract(pages: pa.Array, fixed: pa.Array, spared: pa.Array) -> pa.Array:
+        rows = zip(*(c.to_pylist() for c in (pages, fixed, spared)))
+        return pa.array([slot_text(page or "", *own) for page, *own in rows], pa.string())
 
-    texts = templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"))
+    texts = templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"), F.col("spared").alias("_spared"))
     joined = df.withColumn("_host", host_of(F.col(url))).join(texts, "_host", "left")
-    text: Column = F.arrow_udf(extract, "string")(F.col(html), F.col("_fixed"))
-    return joined.withColumn("text", text).drop("_host", "_fixed")
+    text: Column = F.arrow_udf(extract, "string")(F.col(html), F.col("_fixed"), F.col("_spared"))
+    return joined.withColumn("text", text).drop("_host", "_fixed", "_spared")

@@ -145,6 +145,12 @@ def test_all_varying_text_outside_furniture_is_main_text(spark):
     assert main_texts(spark, teaser)[2] == f"{long}2\n\nTeaser 2"
 
 
+@pytest.mark.parametrize("tag", ["body class='single has-sidebar'", "div class='content no-comments'", "main class=widget-area"])
+def test_a_class_name_does_not_hide_most_of_the_text(spark, tag):
+    page = f"<{tag}><p>A longer article {{n}}<div class=comments>me {{n}}</div></{tag.split()[0]}>"
+    assert main_texts(spark, page)[4] == main_texts(spark, page, 1)[0].replace("0", "4") == "A longer article 4"
+
+
 def test_quality_learns_which_texts_are_bad(spark):
     good = [prose(n, 120) for n in range(60)]
     bad = [" ".join(w + "###" for w in prose(n, 120).split()) for n in range(6)] + ["same old line\n" * 40] * 3
