@@ -4,7 +4,8 @@ Words become a template: numbers, names and units give way to typed
 placeholders.  Windows of five template words are joined by hash between
 documents and items.  An item has leaked into a document that holds enough of
 its windows and fills their slots consistently: wherever the item repeats a
-value, the document repeats one too.
+value, the document repeats one too.  A document can hold an item several times
+with other values, so each occurrence is judged on its own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.llm import text as T
+from eventlane.session import materialize
 
 WIDTH = 5
 #: Share of an item's windows that a document must hold, and share of slots that must agree.
@@ -72,8 +74,8 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.where(number, NUMBER, code), own, first
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and row of every window with enough plain words, and its slots: own hashes where a placeholder stands, else 0."""
+def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and first word of every window with enough plain words, and its slots: own hashes where a placeholder stands, else 0."""
     code, own, first = templates(data, offsets)
     starts, counts = T.windows(first, WIDTH)
     slot = np.isin(code, np.array([NUMBER, NAME, UNIT]))
@@ -81,27 +83,27 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     around = starts[:, None] + np.arange(WIDTH)
     use = WIDTH - slot[around].sum(axis=1) >= PLAIN_WORDS
     row = np.repeat(np.arange(len(counts)), counts)
-    return T.window_hashes(code, starts, WIDTH)[use], row[use], filled[around[use]]
+    return T.window_hashes(code, starts, WIDTH)[use], row[use], (starts - first[row])[use], filled[around[use]]
 
 
 def _emit(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, _, data, offsets in T.blocks(*T.text_bytes(batch.column("text"))):
-            window, row, slots = _windows(data, offsets)
+            window, row, at, slots = _windows(data, offsets)
             if bits is not None:
                 cell = (window % np.uint64(FILTER_BITS)).astype(np.int64)
                 hit = bits[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 == 1
-                window, row, slots = window[hit], row[hit], slots[hit]
+                window, row, at, slots = window[hit], row[hit], at[hit], slots[hit]
             flat = pa.array(slots.reshape(-1).view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(window) + 1, dtype=np.int32) * WIDTH), flat)
             ids = batch.column("id").take(pa.array(row + a))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(window.view(np.int64)), lists], ["id", "window", "slots"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(window.view(np.int64)), pa.array(at), lists], ["id", "window", "at", "slots"])
 
 
 def _template_windows(df: DataFrame, id: str, text: str, bits=None) -> DataFrame:
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(lambda batches: _emit(batches, bits and bits.value), f"id {kind}, window long, slots array<long>")
+    return rows.mapInArrow(lambda batches: _emit(batches, bits and bits.value), f"id {kind}, window long, at long, slots array<long>")
 
 
 def _filter(items: DataFrame) -> np.ndarray:
@@ -113,27 +115,67 @@ def _filter(items: DataFrame) -> np.ndarray:
     return out
 
 
+def _best_occurrence(matches: pa.Table) -> pa.Table:
+    """The highest consistency of any one occurrence of an item in a document, from all windows they share.
+
+    An occurrence starts where a window places the item's first word.  It takes
+    each of the item's windows from where it fits best, at most half the item's
+    length off, so words put in or left out don't end it.
+    """
+    at, place, windows = (matches.column(c).to_numpy() for c in ("at", "place", "windows"))
+    asked, given = (matches.column(c).combine_chunks().flatten().to_numpy().reshape(-1, WIDTH) for c in ("asked", "given"))
+    start = at - place
+    order = np.argsort(start, kind="stable")
+    start, place, asked, given = start[order], place[order], asked[order], given[order]
+    window = matches.column("window").to_numpy()[order]
+    slack = (int(place.max()) + WIDTH) // 2
+    best = 0.0
+    for begin in np.unique(start):
+        near = np.arange(np.searchsorted(start, begin - slack), np.searchsorted(start, begin + slack, "right"))
+        near = near[np.argsort(np.abs(start[near] - begin), kind="stable")]
+        near = near[np.unique(place[near], return_index=True)[1]]
+        if len(np.unique(window[near])) < COVERAGE * windows[0]:
+            continue
+        slot = asked[near] != 0
+        pairs, times = np.unique(np.stack([asked[near][slot], given[near][slot]]), axis=1, return_counts=True)
+        values, of = np.unique(pairs[0], return_inverse=True)
+        top = np.zeros(len(values), np.int64)
+        np.maximum.at(top, of, times)
+        best = max(best, top.sum() / times.sum() if len(times) else 1.0)
+        if best == 1:
+            break
+    return pa.table({"doc": matches.column("doc")[:1], "item": matches.column("item")[:1], "best": [best]})
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """One row for each document and item that leaked into it, with ``coverage`` and ``consistency``.
 
     ``coverage`` is the share of the item's different windows that the document
     holds.  ``consistency`` is the share of matched slots that keep to the most
-    frequent value for the item's value; without slots it is 1.  Items of fewer
+    frequent value for the item's value, in the whole document or, if that is too
+    little, in its best occurrence; without slots it is 1.  Items of fewer
     than five words, and null texts, never match.  Rows with equal ids count as one document.
     """
     asked = _template_windows(items, item_id, text).distinct()
     bits = docs.sparkSession.sparkContext.broadcast(_filter(asked))
     met = _template_windows(docs, doc_id, text, bits).distinct()
     sizes = asked.groupBy("id").agg(F.count_distinct("window").alias("windows")).withColumnRenamed("id", "item")
-    item = asked.select(F.col("id").alias("item"), "window", F.col("slots").alias("asked"))
-    pairs = met.select(F.col("id").alias("doc"), "window", F.col("slots").alias("given")).join(item, "window")
+    item = asked.select(F.col("id").alias("item"), "window", F.col("at").alias("place"), F.col("slots").alias("asked"))
+    pairs = materialize(met.select(F.col("id").alias("doc"), "window", "at", F.col("slots").alias("given")).join(item, "window"), "windows")
     held = pairs.groupBy("doc", "item").agg(F.count_distinct("window").alias("held")).join(sizes, "item")
     held = held.withColumn("coverage", F.col("held") / F.col("windows")).where(F.col("coverage") >= COVERAGE)
 
     slot = F.explode(F.arrays_zip("asked", "given")).alias("slot")
-    values = pairs.where(F.exists("asked", lambda v: v != 0)).select("doc", "item", slot).where("slot.asked != 0")
+    different = pairs.where(F.exists("asked", lambda v: v != 0)).select("doc", "item", "window", "asked", "given").distinct()
+    values = different.select("doc", "item", slot).where("slot.asked != 0")
     chosen = values.groupBy("doc", "item", "slot.asked", "slot.given").count()
     kept = chosen.groupBy("doc", "item", "asked").agg(F.max("count").alias("top"), F.sum("count").alias("all"))
     agree = kept.groupBy("doc", "item").agg((F.sum("top") / F.sum("all")).alias("consistency"))
     judged = held.join(agree, ["doc", "item"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+    judged = materialize(judged, "judged")
+
+    mixed = pairs.join(judged.where(F.col("consistency") < CONSISTENCY).select("doc", "item", "windows"), ["doc", "item"])
+    kinds = {c: pairs.schema[c].dataType.simpleString() for c in ("doc", "item")}
+    single = mixed.groupBy("doc", "item").applyInArrow(_best_occurrence, f"doc {kinds['doc']}, item {kinds['item']}, best double")
+    judged = judged.join(single, ["doc", "item"], "left").withColumn("consistency", F.greatest("consistency", "best"))
     return judged.where(F.col("consistency") >= CONSISTENCY).select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "coverage", "consistency")

@@ -77,6 +77,15 @@ def test_leaks_are_found_with_other_names_and_numbers(spark):
     assert decontaminate.find_leaks(frame(spark, docs), items.limit(0)).isEmpty()
 
 
+def test_an_exact_leak_is_found_beside_variants_of_the_item(spark):
+    item = "Yesterday the baker Tom sold 12 small loaves to Ann before noon and then gave Tom another 3 loaves"
+    changed = item.replace("Tom", "Max").replace("Ann", "Eve").replace("12", "40").replace("3", "7")
+    again = item.replace("Tom", "Kim").replace("Ann", "Lea").replace("12", "51").replace("3", "9")
+    docs = [f"{changed}. {item}. {again}", f"{changed}. {item.replace('small', 'small brown')}. {again}"]
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(frame(spark, docs), items).collect()} == {(0, 5), (1, 5)}
+
+
 def test_longest_url_rule_wins(spark):
     rules = [*url_filter.host_rule("net", "/", "block"), *url_filter.host_rule("a.net", "/en/", "allow"), url_filter.Glob("*.bad-*/**", "block")]
     urls = {
