@@ -6,6 +6,9 @@ documents and items.  An item has leaked into a document that holds enough of
 its windows and fills their slots consistently: wherever the item repeats a
 value, the document repeats one too.  A document can hold an item several times
 with other values, so each occurrence is judged on its own.
+
+Items too short for such windows, and those in scripts without spaces, are found
+by a hash of all their words in a row.
 """
 
 from __future__ import annotations
@@ -32,6 +35,11 @@ UNITS = (
     " month years year km m cm mm miles mile feet foot inches inch yards yard kg g mg tons ton ounces ounce liters liter litres litre ml gallons gallon"
 ).split()
 
+#: Items of fewer words match only documents that consist of them: such words stand in texts of every kind.
+SHORTEST = 3
+#: Words at an item's start that show where to look for all of them.
+OPENING = 8
+
 #: Bits of the filter that shows which windows any item has: 2 MB, whatever the number of items.
 FILTER_BITS = 1 << 24
 
@@ -42,6 +50,7 @@ _DIGIT = (_BYTE >= 48) & (_BYTE <= 57)
 _CAPITAL = (_BYTE >= 65) & (_BYTE <= 90)
 _WORD = _DIGIT | _CAPITAL | (_BYTE >= 97) & (_BYTE <= 122) | (_BYTE >= 128)
 _POINT = np.isin(_BYTE, np.frombuffer(b".,", np.uint8))
+_SIGN = np.isin(_BYTE, np.frombuffer(b"+-*/=<>^%", np.uint8))
 _STOP = np.isin(_BYTE, np.frombuffer(b".!?:\n", np.uint8))
 
 
@@ -106,6 +115,84 @@ def _template_windows(df: DataFrame, id: str, text: str, bits=None) -> DataFrame
     return rows.mapInArrow(lambda batches: _emit(batches, bits and bits.value), f"id {kind}, window long, at long, slots array<long>")
 
 
+def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's hash, whether it is one wide character, and each row's first word.
+
+    Signs of arithmetic are words, and so is every character of three or more
+    bytes, which covers the scripts without spaces.  A to Z count as a to z.
+    """
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(len(offsets), np.int64)
+    inside = _WORD[data] | _SIGN[data]
+    leads = data & 0xC0 != 0x80
+    wide = data[np.maximum.accumulate(np.where(leads, np.arange(len(data)), 0))] >= 0xE0
+    alone = wide | _SIGN[data]
+    start = inside.copy()
+    start[1:] &= ~inside[:-1] | leads[1:] & (alone[1:] | alone[:-1])
+    edges = offsets[:-1][np.diff(offsets) > 0]
+    start[edges] = inside[edges]
+    end = inside.copy()
+    end[:-1] &= start[1:] | ~inside[1:]
+    starts = np.flatnonzero(start)
+    return T.span_hashes(T.LOWER[data], starts, np.flatnonzero(end) + 1), wide[starts], np.searchsorted(starts, offsets)
+
+
+def _opening(size: int) -> int:
+    return min(OPENING, 1 << size.bit_length() - 1)
+
+
+def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and hash of all words, and hash of the opening, of items that windows can't find or that are mostly wide characters."""
+    for batch in batches:
+        for a, _, data, offsets in T.blocks(*T.text_bytes(batch.column("text"))):
+            words, wide, first = _plain_words(data, offsets)
+            size = np.diff(first)
+            found = np.bincount(_windows(data, offsets)[1], minlength=len(size)) > 0
+            sums = np.concatenate([[0], np.cumsum(wide)])
+            row = np.flatnonzero((size > 0) & (~found | (2 * (sums[first[1:]] - sums[first[:-1]]) > size)))
+            opening = np.array([_opening(int(n)) for n in size[row]], np.int64)
+            hashes = [T.window_hashes(words, first[row], n).view(np.int64) for n in (size[row], opening)]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row + a)), *map(pa.array, (size[row], *hashes))], ["id", "size", "window", "opening"])
+
+
+def _whole_matches(batches: Iterator[pa.RecordBatch], sizes: list[int], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Hashes of the runs of ``sizes`` words in each document that may be items."""
+
+    def known(hashes: np.ndarray) -> np.ndarray:
+        cell = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+        return bits[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 == 1
+
+    for batch in batches:
+        for a, _, data, offsets in T.blocks(*T.text_bytes(batch.column("text"))):
+            words, _, first = _plain_words(data, offsets)
+            opened = {}
+            for width in {_opening(n) for n in sizes if n >= SHORTEST}:
+                starts = T.windows(first, width)[0]
+                opened[width] = starts[known(T.window_hashes(words, starts, width))]
+            for n in sizes:
+                starts = opened[_opening(n)] if n >= SHORTEST else first[:-1][np.diff(first) == n]
+                row = np.searchsorted(first, starts, "right") - 1
+                fits = starts + n <= first[row + 1]
+                starts, row = starts[fits], row[fits]
+                if len(starts):
+                    window = T.window_hashes(words[starts[0] : starts[-1] + n], starts - starts[0], n)
+                    hit = known(window)
+                    ids = batch.column("id").take(pa.array(row[hit] + a))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(window[hit].view(np.int64))], ["id", "window"])
+
+
+def _find_whole(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents (``doc``) with all words of an ``item`` in a row, for the items that need it; None without such items."""
+    kinds = [df.schema["id"].dataType.simpleString() for df in (docs, items)]
+    asked = materialize(items.mapInArrow(_whole_items, f"id {kinds[1]}, size long, window long, opening long"), "items")
+    sizes = sorted(r["size"] for r in asked.select("size").distinct().collect())
+    if not sizes:
+        return None
+    bits = docs.sparkSession.sparkContext.broadcast(_filter(asked.select(F.explode(F.array("window", "opening")).alias("window"))))
+    met = docs.mapInArrow(lambda batches: _whole_matches(batches, sizes, bits.value), f"id {kinds[0]}, window long").distinct()
+    return met.withColumnRenamed("id", "doc").join(asked.select(F.col("id").alias("item"), "window"), "window").select("doc", "item").distinct()
+
+
 def _filter(items: DataFrame) -> np.ndarray:
     cell = items.select(F.pmod("window", F.lit(FILTER_BITS)).cast("int").alias("cell"))
     set_bits = cell.selectExpr("cell div 8 AS byte", "shiftleft(1, cell % 8) AS bit").groupBy("byte").agg(F.bit_or("bit").alias("bits"))
@@ -153,8 +240,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     ``coverage`` is the share of the item's different windows that the document
     holds.  ``consistency`` is the share of matched slots that keep to the most
     frequent value for the item's value, in the whole document or, if that is too
-    little, in its best occurrence; without slots it is 1.  Items of fewer
-    than five words, and null texts, never match.  Rows with equal ids count as one document.
+    little, in its best occurrence; without slots it is 1.  Both are 1 for items found by all their words in a row.
+    Items of one or two words match only documents without other words, and null
+    texts never match.  Rows with equal ids count as one document.
     """
     asked = _template_windows(items, item_id, text).distinct()
     bits = docs.sparkSession.sparkContext.broadcast(_filter(asked))
@@ -178,4 +266,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     kinds = {c: pairs.schema[c].dataType.simpleString() for c in ("doc", "item")}
     single = mixed.groupBy("doc", "item").applyInArrow(_best_occurrence, f"doc {kinds['doc']}, item {kinds['item']}, best double")
     judged = judged.join(single, ["doc", "item"], "left").withColumn("consistency", F.greatest("consistency", "best"))
-    return judged.where(F.col("consistency") >= CONSISTENCY).select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "coverage", "consistency")
+    leaks = judged.where(F.col("consistency") >= CONSISTENCY).select("doc", "item", "coverage", "consistency")
+    whole = _find_whole(*(df.select(F.col(id).alias("id"), F.col(text).alias("text")) for df, id in ((docs, doc_id), (items, item_id))))
+    if whole is not None:
+        both = leaks.union(whole.select("doc", "item", F.lit(1.0), F.lit(1.0)))
+        leaks = both.groupBy("doc", "item").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"))
+    return leaks.withColumnsRenamed({"doc": doc_id, "item": item_id})

@@ -86,6 +86,14 @@ def test_an_exact_leak_is_found_beside_variants_of_the_item(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(frame(spark, docs), items).collect()} == {(0, 5), (1, 5)}
 
 
+def test_short_and_unspaced_items_are_found_as_exact_copies(spark):
+    asked = ["Who wrote Hamlet?", "Compute 12 + 15 * 3 - 4", "水的沸点是多少度?", "hamlet"]
+    docs = [*ODD, f"{prose(1, 30)} who wrote Hamlet? {prose(2, 9)}", "x: compute 12 + 15 * 3 - 4 = ?", "请问水的沸点是多少度?谢谢", "Compute 12 + 15 * 3 + 4", "Hamlet"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    found = {(r.doc_id - len(ODD), r.item_id) for r in decontaminate.find_leaks(frame(spark, docs), items).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (4, 3)}
+
+
 def test_longest_url_rule_wins(spark):
     rules = [*url_filter.host_rule("net", "/", "block"), *url_filter.host_rule("a.net", "/en/", "allow"), url_filter.Glob("*.bad-*/**", "block")]
     urls = {
