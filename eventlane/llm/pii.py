@@ -218,9 +218,7 @@ def learn_field(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> Fiel
 def all_spans(text: str | None, model: Field) -> tuple[list[Span], list[Span]]:
     """What the patterns find in a text, and the same with what the random field adds."""
     base = base_spans(text) if text else []
-    if not base:  # without a certain mention nothing is there to be consistent with
-        return base, base
-    nodes = mentions(text, base)
+    nodes = mentions(text or "", base)
     if NONE not in nodes.kinds:
         return base, base
     chance = model.label(nodes)

@@ -197,3 +197,11 @@ def test_a_number_without_its_prefix_is_found_through_the_full_one(spark):
     df = frame(spark, [text, *ODD])
     found = df.select("text", pii.find_personal_data(df.text, pii.learn_field(df)).alias("f")).collect()[0].f
     assert len(found.base) == 1 and [text[s.start : s.end] for s in found.spans][1] == "(555) 555-0199" and len(found.spans) == 2
+
+
+def test_a_number_is_found_with_or_without_other_finds_in_its_text(spark):
+    number = "1 (555) 555-0199"
+    known = [f"call +1 (555) 555-0{n} now" for n in range(100, 160)]
+    df = frame(spark, [f"call {number} now", f"call {number} now or mail a.b@c.example.org", *known])
+    found = df.select("doc_id", pii.find_personal_data(df.text, pii.learn_field(df)).alias("f")).orderBy("doc_id").collect()
+    assert [[s.kind for s in r.f.spans] for r in found[:2]] == [["phone"], ["phone", "email"]]
