@@ -25,8 +25,6 @@ from eventlane.llm import text as T
 KINDS = ["email", "ip", "card", "phone"]
 NONE = len(KINDS)
 
-#: Documents that the potentials are estimated from, about.
-SAMPLE = 20_000
 #: A new span needs this probability of its kind.
 SURE = 0.5
 SWEEPS = 20
@@ -198,15 +196,14 @@ def _normal(logs: np.ndarray) -> np.ndarray:
     return out / out.sum(axis=1, keepdims=True)
 
 
-def learn_field(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> Field:
-    """Estimate the potentials piece by piece from the patterns' own finds in about ``sample`` texts.
+def learn_field(df: DataFrame, text: str = "text") -> Field:
+    """Estimate the potentials piece by piece from the patterns' own finds in all texts.
 
     Each potential is a smoothed log-frequency.  Without any finds, shapes say
     nothing and linked mentions are nine times as likely to share their kind.
     """
     T.bound_batches(df.sparkSession)
-    rows = T.sample_rows(df.select(text).dropna(), text, sample)
-    counted = rows.mapInArrow(_scan, "what string, shape string, value long, n long")
+    counted = df.select(text).mapInArrow(_scan, "what string, shape string, value long, n long")
     shapes: dict[str, np.ndarray] = defaultdict(lambda: np.ones(NONE + 1))
     links = {"link0": np.array([1.0, 1.0]), "link1": np.array([1.0, 9.0])}
     for r in counted.groupBy("what", "shape", "value").agg(F.sum("n").alias("n")).collect():

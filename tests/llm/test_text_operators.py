@@ -205,3 +205,9 @@ def test_a_number_is_found_with_or_without_other_finds_in_its_text(spark):
     df = frame(spark, [f"call {number} now", f"call {number} now or mail a.b@c.example.org", *known])
     found = df.select("doc_id", pii.find_personal_data(df.text, pii.learn_field(df)).alias("f")).orderBy("doc_id").collect()
     assert [[s.kind for s in r.f.spans] for r in found[:2]] == [["phone"], ["phone", "email"]]
+
+
+def test_rare_shapes_of_numbers_are_learned_from_large_tables(spark):
+    rare = [f"order {'7' * n}" for n in range(7, 19)]
+    texts = spark.range(100_000).selectExpr("concat('text ', id) AS text").union(spark.createDataFrame([(t,) for t in rare], "text string"))
+    assert len(pii.learn_field(texts).shapes) == len(rare)
