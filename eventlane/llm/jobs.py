@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlane.llm import bpe, decontaminate, language, main_text, ngram_join, pii, quality, repeats, sharding, url_filter
+from eventlane.llm import bpe, decontaminate, language, main_text, merges, ngram_join, pii, quality, repeats, sharding, url_filter
 
 SHARDS = 24
 
@@ -45,6 +45,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merged_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document by the tokenizer file's own merges, and digests of its ids and decoded text."""
+    tokenizer = merges.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = merges.with_tokens(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _hex(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _hex(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document stand in passages of 35 words found elsewhere, and a digest of the others."""
     cleaned = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
