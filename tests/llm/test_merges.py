@@ -34,10 +34,10 @@ def test_ids_and_decoded_texts_equal_the_library(spark, path):
 def test_long_texts_are_cut_only_between_pieces(path, monkeypatch):
     coder = merges.Coder(merges.read_tokenizer(path))
     text = "Some words,  and  more 12 words\n\n here \t and there. " * 20
-    whole = coder.encode(text).tolist()
+    whole = coder.encode([text])[0].tolist()
     monkeypatch.setattr(merges, "STRETCH", 7)
     monkeypatch.setattr(merges, "REMEMBERED", 3)
-    assert coder.encode(text).tolist() == whole
+    assert coder.encode([text])[0].tolist() == whole
 
 
 def test_ids_of_half_a_character_decode_to_a_replacement(spark, path):
