@@ -22,16 +22,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c: Column | str, strict: bool = True) -> Column:
-    """ISO 8601 text to a zone-less wall-clock timestamp.
+def parse_timestamp(c: Column | str, strict: bool = True, layout: str | None = None) -> Column:
+    """Text to a zone-less wall-clock timestamp: ISO 8601, or another ``layout`` in Spark's pattern letters.
 
-    Accepts ``2024-03-05T14:22:01``, a space instead of ``T``, fractional
+    ISO text may be ``2024-03-05T14:22:01``, a space instead of ``T``, fractional
     seconds up to microseconds, and a trailing ``Z`` or ``+hh:mm`` offset, which
     is dropped rather than converted.  Null stays null.  With ``strict`` (the
     default) any other text fails the job, as a bad timestamp in a delivery is
-    a broken file; ``strict=False`` turns it into null instead.
+    a broken file; ``strict=False`` turns it into null instead.  A given layout
+    is the only one accepted, so day and month are never guessed.
     """
     c = _col(c)
+    if layout:
+        return F.to_timestamp_ntz(c, F.lit(layout)) if strict else F.try_to_timestamp(c, F.lit(layout)).cast("timestamp_ntz")
     # The cast alone also takes bare years, single digits and zone names; marked, such text fails it.
     c = F.when(c.rlike(_ISO_TIMESTAMP), c).otherwise(F.concat(F.lit("not ISO 8601: "), c))
     return c.cast("timestamp_ntz") if strict else c.try_cast("timestamp_ntz")

@@ -16,25 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+USER = "__user"
 BUCKET = "__bucket"
 _RN = "__rn"
 _RN_DESC = "__rn_desc"
 
 
-def _join_bucket(left: DataFrame, right: DataFrame, user: str) -> DataFrame:
-    """Left join on (user, bucket); a null user matches a null user, as in a window."""
-    r = right.withColumnRenamed(user, "__r_user").withColumnRenamed(BUCKET, "__r_bucket")
-    cond = left[user].eqNullSafe(r["__r_user"]) & (left[BUCKET] == r["__r_bucket"])
-    return left.join(r, cond, "left").drop("__r_user", "__r_bucket")
-
-
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (zone-less timestamps)."""
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def _bucket(ts: str, grain: str) -> Column:
-    return F.date_trunc(grain, F.col(ts))
+def _placed(df: DataFrame, user: str, ts: str, grain: str) -> DataFrame:
+    """Add the keys that all steps share, so that events are shuffled once: user (never null) and time bucket."""
+    named = F.coalesce(F.concat(F.lit("="), F.col(user).cast("string")), F.lit(""))
+    return df.withColumns({USER: named, BUCKET: F.date_trunc(grain, F.col(ts))})
 
 
 def with_previous(
@@ -51,43 +47,45 @@ def with_previous(
 
     ``order`` is the total order of a user's events (first column a timestamp,
     the rest tie-breakers).  ``depth`` is how many previous events to attach.
-    Rows keep their columns; the ``__bucket`` helper column is dropped.
+    Rows keep their columns.
     """
-    ts = order[0]
-    within = Window.partitionBy(user, BUCKET).orderBy(*order)
-    base = df.withColumn(BUCKET, _bucket(ts, grain))
+    return _with_previous(_placed(df, user, order[0], grain), order, values, depth).drop(USER, BUCKET)
+
+
+def _with_previous(base: DataFrame, order: list[str], values: list[str], depth: int) -> DataFrame:
+    within = Window.partitionBy(USER, BUCKET).orderBy(*order)
     b = base.withColumn(_RN, F.row_number().over(within))
     carried = list(order) + [v for v in values if v not in order]
     event = F.struct(*[F.col(c).alias(c) for c in carried])
-    by_bucket = Window.partitionBy(user).orderBy(BUCKET)
+    by_bucket = Window.partitionBy(USER).orderBy(BUCKET)
     if depth == 1:
         # The last event of every (user, bucket) is a max over a struct that
         # leads with the ordering columns: a map-side-combined aggregation,
         # so only one row per (user, bucket) per task is shuffled.
-        last = base.groupBy(user, BUCKET).agg(F.max(event).alias("_last"))
+        last = base.groupBy(USER, BUCKET).agg(F.max(event).alias("_last"))
         prev_last = F.lag("_last").over(by_bucket)
         halo = last.select(
-            user, BUCKET, F.when(prev_last.isNotNull(), F.array(prev_last)).alias("halo")
+            USER, BUCKET, F.when(prev_last.isNotNull(), F.array(prev_last)).alias("halo")
         )
     else:
         # The last `depth` events of every (user, bucket), newest last,
         # gathered into one small array per bucket.
-        within_desc = Window.partitionBy(user, BUCKET).orderBy(*[F.col(c).desc() for c in order])
+        within_desc = Window.partitionBy(USER, BUCKET).orderBy(*[F.col(c).desc() for c in order])
         tails = (
             base.withColumn(_RN_DESC, F.row_number().over(within_desc))
             .where(F.col(_RN_DESC) <= depth)
-            .groupBy(user, BUCKET)
+            .groupBy(USER, BUCKET)
             .agg(F.sort_array(F.collect_list(event)).alias("tail"))
         )
         # For each bucket, the tails of up to `depth` preceding non-empty
         # buckets.  One row per (user, bucket), so this window stays small
         # even for the busiest user.
         halo = tails.select(
-            user,
+            USER,
             BUCKET,
             F.flatten(F.collect_list("tail").over(by_bucket.rowsBetween(-depth, -1))).alias("halo"),
         )
-    out = _join_bucket(b, halo, user)
+    out = b.join(halo, [USER, BUCKET], "left")
     for k in range(1, depth + 1):
         # Within the bucket: lag k.  Otherwise the (k - rn + 1)-th element from
         # the end of the halo (the previous buckets' tails, newest last).
@@ -104,7 +102,7 @@ def with_previous(
         out = out.withColumn(f"has_prev{k}", exists)
         for v in values:
             out = out.withColumn(f"prev{k}_{v}", F.when(F.col(f"has_prev{k}"), prev[v]))
-    return out.drop("halo", _RN, BUCKET)
+    return out.drop("halo", _RN)
 
 
 def consecutive_pairs(
@@ -128,46 +126,43 @@ def sessionize(
     tiebreak: str,
     gap_seconds: int = 30 * 60,
     grain: str = "day",
+    counting: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Give every event ``session_number`` (from 1 per user) and ``session_start``.
 
     A session starts at a user's first event and at every event more than
-    ``gap_seconds`` after the previous one.  The running count of session
-    starts and the latest start time are computed per (user, bucket) and then
-    carried across buckets through a small per-bucket window, so the busiest
-    user is spread over many tasks.
+    ``gap_seconds`` after the previous one.  Each condition in ``counting`` gives
+    one more column: how many of the user's events up to and including this one
+    meet it.  Running counts and the latest start time are computed per (user,
+    bucket) and then carried across buckets through a small per-bucket window,
+    so the busiest user is spread over many tasks.
     """
     order = [ts, tiebreak]
-    prev = with_previous(df, user, order, [ts], 1, grain)
+    counted = {"session_number": F.col("__start")} | (counting or {})
+    prev = _with_previous(_placed(df, user, ts, grain), order, [ts], 1)
     gap = micros_between(F.col(f"prev1_{ts}"), F.col(ts))
     starts = prev.withColumn(
         "__start", ~F.col("has_prev1") | (gap > F.lit(gap_seconds * 1_000_000))
     ).drop(f"prev1_{ts}", "has_prev1")
-    starts = starts.withColumn(BUCKET, _bucket(ts, grain))
-    running = Window.partitionBy(user, BUCKET).orderBy(*order).rowsBetween(
+    running = Window.partitionBy(USER, BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = (
-        starts.withColumn("__n_local", F.sum(F.col("__start").cast("int")).over(running))
-        .withColumn("__start_local", F.max(F.when(F.col("__start"), F.col(ts))).over(running))
-    )
-    per_bucket = starts.groupBy(user, BUCKET).agg(
-        F.sum(F.col("__start").cast("int")).alias("__n_bucket"),
-        F.max(F.when(F.col("__start"), F.col(ts))).alias("__last_start_bucket"),
+    earlier = Window.partitionBy(USER).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    started = F.max(F.when(F.col("__start"), F.col(ts)))
+    totals = {name: F.count_if(met) for name, met in counted.items()}
+    local = starts.select(
+        *df.columns, USER, BUCKET, started.over(running).alias("__here"), *[n.over(running).alias(f"__n_{c}") for c, n in totals.items()]
     )
-    earlier = Window.partitionBy(user).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = starts.groupBy(USER, BUCKET).agg(started.alias("__last"), *[n.alias(f"__all_{c}") for c, n in totals.items()])
     carry = per_bucket.select(
-        user,
+        USER,
         BUCKET,
-        F.coalesce(F.sum("__n_bucket").over(earlier), F.lit(0)).alias("__n_before"),
-        F.max("__last_start_bucket").over(earlier).alias("__start_before"),
-    )
-    return (
-        _join_bucket(local, carry, user)
-        .withColumn("session_number", (F.col("__n_before") + F.col("__n_local")).cast("int"))
-        .withColumn("session_start", F.coalesce(F.col("__start_local"), F.col("__start_before")))
-        .drop("__start", "__n_local", "__start_local", "__n_before", "__start_before", BUCKET)
+        F.max("__last").over(earlier).alias("__before"),
+        *[F.coalesce(F.sum(f"__all_{c}").over(earlier), F.lit(0)).alias(f"__before_{c}") for c in counted],
     )
+    sums = [(F.col(f"__before_{c}") + F.col(f"__n_{c}")).cast("int" if c == "session_number" else "long").alias(c) for c in counted]
+    joined = local.join(carry, [USER, BUCKET], "left")
+    return joined.select(*df.columns, *sums, F.coalesce("__here", "__before").alias("session_start"))
 
 
 def merge_intervals(

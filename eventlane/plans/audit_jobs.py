@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlane.plans import audits
+from eventlane.plans import audits, versions
 from eventlane.sources.tables import activity_raw, activity_store, landing_files
 
 # The period the single-month audits look at when the caller names none.
@@ -26,6 +26,11 @@ def check_columns(spark: SparkSession, folder: str) -> DataFrame:
     return audits.check_columns(activity_raw(spark, folder))
 
 
+def event_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each event across all deliveries, with the time it was valid."""
+    return versions.event_version_history(activity_raw(spark, folder), landing_files(spark, folder))
+
+
 def check_primary_key(spark: SparkSession, folder: str, year: int = DEFAULT_PERIOD[0], month: int = DEFAULT_PERIOD[1]) -> DataFrame:
     """Ids of one landing month that repeat or already exist in the target."""
     return audits.check_primary_key(

@@ -9,11 +9,13 @@ are therefore all the same Spark plan over different inputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.functions import company_from_email, month_index, parse_timestamp
-from eventlane.operators.constraints import check_columns, split_valid
+from eventlane.operators.constraints import invalid_rows, split_valid
 from eventlane.operators.duplicates import drop_true_duplicates, rekey_id_collisions
 from eventlane.schema import KEY, STAGED_COLUMNS, TARGET_COLUMNS
 from eventlane.session import materialize
@@ -24,14 +26,16 @@ from eventlane.sources.target import TargetTable
 
 PERIOD = ["period_year", "period_month"]
 
+Step = Callable[[DataFrame], DataFrame]
+
 
-def parse_lines(lines: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, strict: bool = True, keep: tuple[str, ...] = (), layout: str | None = None) -> DataFrame:
     """Typed rows in staged column order, keeping the period (and ``keep``) columns."""
     return lines.select(
         *PERIOD,
         *keep,
         F.col("id"),
-        parse_timestamp("timestamp", strict).alias("timestamp"),
+        parse_timestamp("timestamp", strict, layout).alias("timestamp"),
         "email",
         "country",
         "uri",
@@ -42,18 +46,22 @@ def parse_lines(lines: DataFrame, strict: bool = True, keep: tuple[str, ...] = (
 
 
 def clean_lines(
-    lines: DataFrame, strict: bool = True, flag: str | None = None, load_cols: tuple[str, ...] = ()
+    lines: DataFrame,
+    strict: bool = True,
+    flag: str | None = None,
+    load_cols: tuple[str, ...] = (),
+    layout: str | None = None,
 ) -> DataFrame:
     """Landed text lines (with their file's period) -> clean staged rows per period.
 
-    Parses timestamps (ISO 8601, offset dropped), keeps rows of the file's own
+    Parses timestamps (ISO 8601, offset dropped, or the given ``layout``), keeps rows of the file's own
     month, derives the company, drops exact copies (all eight columns, nulls
     equal) and gives every colliding id but the first (by the staged columns,
     nulls last) a content-derived id.  Collisions are judged within a period
     (and within each ``load_cols`` group, when one line set feeds several
     loads) only.  The period and ``load_cols`` columns are kept.
     """
-    parsed = parse_lines(lines, strict, load_cols)
+    parsed = parse_lines(lines, strict, load_cols, layout)
     in_month = parsed.where(
         (F.year("timestamp") == F.col("period_year")) & (F.month("timestamp") == F.col("period_month"))
     )
@@ -74,20 +82,23 @@ def process_month(
     month: int,
     staging_root: str,
     fmt: str = "csv",
+    time_layout: str | None = None,
+    null_words: Sequence[str] = (),
 ) -> DataFrame:
     """Turn one month's landed files into its staged batch and return the staged rows.
 
     Reads the latest revision of every path of the period, binding columns by
     header name, cleans them (``clean_lines``) and writes the batch to
     ``<staging_root>/YYYY/MM``, replacing only that month's earlier output.
-    A month without files is an error.
+    A month without files is an error.  ``time_layout`` and ``null_words`` tell
+    how a producer writes times and missing values, where not in the usual way.
     """
     year, month = int(year), int(month)
     current = month_files(files, year, month)
     if current.limit(1).count() == 0:
         raise FileNotFoundError(f"no landed files for {year:04d}-{month:02d}")
-    lines = read_landed(spark, landing_root, current)
-    batch = clean_lines(lines).select(*STAGED_COLUMNS)
+    lines = read_landed(spark, landing_root, current, null_words=null_words)
+    batch = clean_lines(lines, layout=time_layout).select(*STAGED_COLUMNS)
     write_staged(batch, staging_root, year, month, fmt)
     return read_staged(spark, staging_root, year, month, fmt)
 
@@ -97,12 +108,20 @@ class BatchRejected(ValueError):
 
 
 def _validate_or_raise(batch: DataFrame) -> None:
-    problems = check_columns(batch, STAGED_COLUMNS, [KEY]).limit(1).count()
-    repeated = (
-        batch.where(F.col(KEY).isNotNull()).groupBy(KEY).count().where(F.col("count") > 1).limit(1).count()
-    )
-    if problems or repeated:
-        raise BatchRejected("batch has null, over-long or repeated-id values; target left unchanged")
+    # At most one row for each column and rule.
+    failed = invalid_rows(batch, STAGED_COLUMNS, KEY).groupBy("column", "reason").count().orderBy("column", "reason").collect()
+    if failed:
+        checks = ", ".join(f"{r['column']} {r['reason']} ({r['count']} rows)" for r in failed)
+        raise BatchRejected(f"target left unchanged; failed checks: {checks}")
+
+
+def transformed(batch: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """A staged batch after the caller's steps, in their order, written once so that what is checked is what is loaded."""
+    if not steps:
+        return batch
+    for step in steps:
+        batch = step(batch)
+    return materialize(batch.select(*STAGED_COLUMNS), "transformed")
 
 
 def load_month(
@@ -113,18 +132,24 @@ def load_month(
     year: int,
     month: int,
     staging_root: str,
-    fmt: str = "csv",
+    steps: Sequence[Step] = (),
+    **delivery,
 ) -> DataFrame:
-    """Process, validate and upsert one month; returns the target after the load.
+    """Process, transform, validate and upsert one month; returns the target after the load.
 
-    Any rule violation raises ``BatchRejected`` before the target is touched.
+    ``steps`` are applied to the staged rows one after the other; each takes and
+    returns a table with the staged columns.  Further options say how the files
+    are written; see ``process_month``.
+
+    Any rule violation raises ``BatchRejected``, which names the failed checks, before the target is touched.
     Target rows whose id is in the batch are replaced whatever their month,
     the batch is added, and other rows stay.  Reruns change nothing.
     """
     target.create()
-    staged = process_month(spark, landing_root, files, year, month, staging_root, fmt)
-    _validate_or_raise(staged)
-    target.upsert(staged.select(*TARGET_COLUMNS))
+    staged = process_month(spark, landing_root, files, year, month, staging_root, **delivery)
+    batch = transformed(staged, steps)
+    _validate_or_raise(batch)
+    target.upsert(batch.select(*TARGET_COLUMNS))
     return target.read()
 
 

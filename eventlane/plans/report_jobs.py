@@ -1,247 +1,84 @@
 """Report jobs over the target table stored in a folder of project tables.
 
-Each function takes a session and the folder holding ``activity_store.parquet``
-and returns the report as a lazy DataFrame.
+Each job takes a session and the folder holding ``activity_store.parquet``, and
+returns the report of the same name as a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlane.reports import approx, models, navigation, ranking, similarity, tags, users, volume
+from eventlane.reports import approx, levels, models, navigation, ranking, similarity, tags, users, volume
 from eventlane.sources.tables import activity_store
 
 
-def number_of_events(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.volume.number_of_events`` over the folder's target table."""
-    return volume.number_of_events(activity_store(spark, folder), **params)
-
-
-def daily_active_users(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.volume.daily_active_users`` over the folder's target table."""
-    return volume.daily_active_users(activity_store(spark, folder), **params)
-
-
-def monthly_active_users(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.volume.monthly_active_users`` over the folder's target table."""
-    return volume.monthly_active_users(activity_store(spark, folder), **params)
-
-
-def activity_rollup(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.volume.activity_rollup`` over the folder's target table."""
-    return volume.activity_rollup(activity_store(spark, folder), **params)
-
-
-def hourly_activity_profile(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.volume.hourly_activity_profile`` over the folder's target table."""
-    return volume.hourly_activity_profile(activity_store(spark, folder), **params)
-
-
-def activity_trend(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.volume.activity_trend`` over the folder's target table."""
-    return volume.activity_trend(activity_store(spark, folder), **params)
-
-
-def daily_volume_anomalies(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.volume.daily_volume_anomalies`` over the folder's target table."""
-    return volume.daily_volume_anomalies(activity_store(spark, folder), **params)
-
-
-def most_active_users(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.most_active_users`` over the folder's target table."""
-    return ranking.most_active_users(activity_store(spark, folder), **params)
-
-
-def most_active_companies(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.most_active_companies`` over the folder's target table."""
-    return ranking.most_active_companies(activity_store(spark, folder), **params)
-
-
-def most_active_countries(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.most_active_countries`` over the folder's target table."""
-    return ranking.most_active_countries(activity_store(spark, folder), **params)
-
-
-def top_uris_per_country(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.top_uris_per_country`` over the folder's target table."""
-    return ranking.top_uris_per_country(activity_store(spark, folder), **params)
-
-
-def top_uris_per_month(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.top_uris_per_month`` over the folder's target table."""
-    return ranking.top_uris_per_month(activity_store(spark, folder), **params)
-
-
-def top_companies_per_month(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.top_companies_per_month`` over the folder's target table."""
-    return ranking.top_companies_per_month(activity_store(spark, folder), **params)
-
-
-def top_users_per_company(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.top_users_per_company`` over the folder's target table."""
-    return ranking.top_users_per_company(activity_store(spark, folder), **params)
-
-
-def company_distinct_users(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.company_distinct_users`` over the folder's target table."""
-    return ranking.company_distinct_users(activity_store(spark, folder), **params)
-
-
-def country_action_mix(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.country_action_mix`` over the folder's target table."""
-    return ranking.country_action_mix(activity_store(spark, folder), **params)
-
-
-def user_action_profile(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.user_action_profile`` over the folder's target table."""
-    return ranking.user_action_profile(activity_store(spark, folder), **params)
-
-
-def country_action_cube(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.country_action_cube`` over the folder's target table."""
-    return ranking.country_action_cube(activity_store(spark, folder), **params)
-
-
-def uri_action_correlation(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.uri_action_correlation`` over the folder's target table."""
-    return ranking.uri_action_correlation(activity_store(spark, folder), **params)
-
-
-def checkout_funnel(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.ranking.checkout_funnel`` over the folder's target table."""
-    return ranking.checkout_funnel(activity_store(spark, folder), **params)
-
-
-def top_tags(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.tags.top_tags`` over the folder's target table."""
-    return tags.top_tags(activity_store(spark, folder), **params)
-
-
-def tag_cooccurrence(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.tags.tag_cooccurrence`` over the folder's target table."""
-    return tags.tag_cooccurrence(activity_store(spark, folder), **params)
-
-
-def tag_trend(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.tags.tag_trend`` over the folder's target table."""
-    return tags.tag_trend(activity_store(spark, folder), **params)
-
-
-def user_first_last_seen(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.users.user_first_last_seen`` over the folder's target table."""
-    return users.user_first_last_seen(activity_store(spark, folder), **params)
-
-
-def new_vs_returning_users(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.users.new_vs_returning_users`` over the folder's target table."""
-    return users.new_vs_returning_users(activity_store(spark, folder), **params)
-
-
-def monthly_retention_cohorts(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.users.monthly_retention_cohorts`` over the folder's target table."""
-    return users.monthly_retention_cohorts(activity_store(spark, folder), **params)
-
-
-def user_activity_streaks(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.users.user_activity_streaks`` over the folder's target table."""
-    return users.user_activity_streaks(activity_store(spark, folder), **params)
-
-
-def user_engagement_summary(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.users.user_engagement_summary`` over the folder's target table."""
-    return users.user_engagement_summary(activity_store(spark, folder), **params)
-
-
-def behavior_shift(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.users.behavior_shift`` over the folder's target table."""
-    return users.behavior_shift(activity_store(spark, folder), **params)
-
-
-def inter_event_gaps(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.users.inter_event_gaps`` over the folder's target table."""
-    return users.inter_event_gaps(activity_store(spark, folder), **params)
-
-
-def navigation_transitions(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.navigation_transitions`` over the folder's target table."""
-    return navigation.navigation_transitions(activity_store(spark, folder), **params)
-
-
-def action_transitions(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.action_transitions`` over the folder's target table."""
-    return navigation.action_transitions(activity_store(spark, folder), **params)
-
-
-def next_uri_suggestions(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.next_uri_suggestions`` over the folder's target table."""
-    return navigation.next_uri_suggestions(activity_store(spark, folder), **params)
-
-
-def frequent_paths(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.frequent_paths`` over the folder's target table."""
-    return navigation.frequent_paths(activity_store(spark, folder), **params)
-
-
-def sessionize_events(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.sessionize_events`` over the folder's target table."""
-    return navigation.sessionize_events(activity_store(spark, folder), **params)
-
-
-def session_stats(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.session_stats`` over the folder's target table."""
-    return navigation.session_stats(activity_store(spark, folder), **params)
-
-
-def entry_exit_pages(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.entry_exit_pages`` over the folder's target table."""
-    return navigation.entry_exit_pages(activity_store(spark, folder), **params)
-
-
-def uri_pagerank(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.navigation.uri_pagerank`` over the folder's target table."""
-    return navigation.uri_pagerank(activity_store(spark, folder), **params)
-
-
-def approx_distinct_users_per_day(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.approx.approx_distinct_users_per_day`` over the folder's target table."""
-    return approx.approx_distinct_users_per_day(activity_store(spark, folder), **params)
-
-
-def approx_company_reach(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.approx.approx_company_reach`` over the folder's target table."""
-    return approx.approx_company_reach(activity_store(spark, folder), **params)
-
-
-def approx_top_uris(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.approx.approx_top_uris`` over the folder's target table."""
-    return approx.approx_top_uris(activity_store(spark, folder), **params)
-
-
-def approx_gap_percentiles(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.approx.approx_gap_percentiles`` over the folder's target table."""
-    return approx.approx_gap_percentiles(activity_store(spark, folder), **params)
-
-
-def approx_events_per_user_quantiles(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.approx.approx_events_per_user_quantiles`` over the folder's target table."""
-    return approx.approx_events_per_user_quantiles(activity_store(spark, folder), **params)
-
-
-def sample_events_by_month(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.approx.sample_events_by_month`` over the folder's target table."""
-    return approx.sample_events_by_month(activity_store(spark, folder), **params)
-
-
-def volume_forecast(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.models.volume_forecast`` over the folder's target table."""
-    return models.volume_forecast(activity_store(spark, folder), **params)
-
-
-def user_segments(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.models.user_segments`` over the folder's target table."""
-    return models.user_segments(activity_store(spark, folder), **params)
-
-
-def similar_uris(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """``reports.similarity.similar_uris`` over the folder's target table."""
-    return similarity.similar_uris(activity_store(spark, folder), **params)
+def _over_store(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    @wraps(report)
+    def job(spark: SparkSession, folder: str, **params) -> DataFrame:
+        return report(activity_store(spark, folder), **params)
+
+    return job
+
+
+number_of_events = _over_store(volume.number_of_events)
+daily_active_users = _over_store(volume.daily_active_users)
+monthly_active_users = _over_store(volume.monthly_active_users)
+activity_rollup = _over_store(volume.activity_rollup)
+hourly_activity_profile = _over_store(volume.hourly_activity_profile)
+activity_trend = _over_store(volume.activity_trend)
+daily_volume_anomalies = _over_store(volume.daily_volume_anomalies)
+activity_trend_grains = _over_store(volume.activity_trend_grains)
+
+most_active_users = _over_store(ranking.most_active_users)
+most_active_companies = _over_store(ranking.most_active_companies)
+most_active_countries = _over_store(ranking.most_active_countries)
+top_uris_per_country = _over_store(ranking.top_uris_per_country)
+top_uris_per_month = _over_store(ranking.top_uris_per_month)
+top_companies_per_month = _over_store(ranking.top_companies_per_month)
+top_users_per_company = _over_store(ranking.top_users_per_company)
+company_distinct_users = _over_store(ranking.company_distinct_users)
+country_action_mix = _over_store(ranking.country_action_mix)
+user_action_profile = _over_store(ranking.user_action_profile)
+country_action_cube = _over_store(ranking.country_action_cube)
+uri_action_correlation = _over_store(ranking.uri_action_correlation)
+checkout_funnel = _over_store(ranking.checkout_funnel)
+
+top_tags = _over_store(tags.top_tags)
+tag_cooccurrence = _over_store(tags.tag_cooccurrence)
+tag_trend = _over_store(tags.tag_trend)
+frequent_tag_sets = _over_store(tags.frequent_tag_sets)
+
+user_first_last_seen = _over_store(users.user_first_last_seen)
+new_vs_returning_users = _over_store(users.new_vs_returning_users)
+monthly_retention_cohorts = _over_store(users.monthly_retention_cohorts)
+user_activity_streaks = _over_store(users.user_activity_streaks)
+user_engagement_summary = _over_store(users.user_engagement_summary)
+behavior_shift = _over_store(users.behavior_shift)
+inter_event_gaps = _over_store(users.inter_event_gaps)
+
+navigation_transitions = _over_store(navigation.navigation_transitions)
+action_transitions = _over_store(navigation.action_transitions)
+next_uri_suggestions = _over_store(navigation.next_uri_suggestions)
+frequent_paths = _over_store(navigation.frequent_paths)
+sessionize_events = _over_store(navigation.sessionize_events)
+session_stats = _over_store(navigation.session_stats)
+entry_exit_pages = _over_store(navigation.entry_exit_pages)
+uri_pagerank = _over_store(navigation.uri_pagerank)
+goal_attribution = _over_store(navigation.goal_attribution)
+
+approx_distinct_users_per_day = _over_store(approx.approx_distinct_users_per_day)
+approx_company_reach = _over_store(approx.approx_company_reach)
+approx_top_uris = _over_store(approx.approx_top_uris)
+approx_gap_percentiles = _over_store(approx.approx_gap_percentiles)
+approx_events_per_user_quantiles = _over_store(approx.approx_events_per_user_quantiles)
+sample_events_by_month = _over_store(approx.sample_events_by_month)
+
+volume_forecast = _over_store(models.volume_forecast)
+user_segments = _over_store(models.user_segments)
+
+similar_uris = _over_store(similarity.similar_uris)
+
+activity_change_points = _over_store(levels.activity_change_points)

@@ -294,3 +294,41 @@ def uri_pagerank(
     on_pages = ranks.where(~F.col("v"))
     total = on_pages.agg(F.sum("pr")).first()[0]
     return on_pages.select("uri", (F.col("pr") / F.lit(total)).alias("pagerank"))
+
+
+GOAL_ATTRIBUTION_SQL = """
+WITH prev AS (SELECT email, timestamp, id, uri, action = 'add_to_cart' AS goal, LAG(timestamp) OVER w AS before
+              FROM activity_store WINDOW w AS (PARTITION BY email ORDER BY timestamp, id)),
+marked AS (SELECT *, SUM(CASE WHEN before IS NULL OR epoch_us(timestamp) - epoch_us(before) > 1800000000 THEN 1 ELSE 0 END) OVER w AS session,
+                  SUM(goal::INT) OVER w - goal::INT AS earlier
+           FROM prev WINDOW w AS (PARTITION BY email ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING)),
+goals AS (SELECT * FROM marked WHERE goal),
+paths AS (SELECT DISTINCT email, session, earlier, uri FROM marked WHERE NOT goal),
+credited AS (SELECT g.id, COALESCE(p.uri, g.uri) AS uri, COUNT(*) OVER (PARTITION BY g.id) AS n
+             FROM goals g LEFT JOIN paths p USING (email, session, earlier))
+SELECT uri, COUNT(*) AS goal_count, SUM(1.0::DOUBLE / n) AS credit FROM credited GROUP BY uri
+"""
+
+
+def goal_attribution(events: DataFrame, goal: str = "add_to_cart", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Credit each ``goal`` event to the distinct pages visited on the way to it, in equal shares.
+
+    The way starts with the session or after its previous goal.  A goal without
+    other events on its way credits its own page.  Ways are told apart by the
+    running number of goals, so no task needs all events of a user or session.
+    """
+    is_goal = F.coalesce(F.col("action") == goal, F.lit(False))
+    rows = sessionize(
+        events.select("id", "email", "timestamp", "uri", is_goal.alias("goal")), "email", "timestamp", "id", gap_seconds, counting={"goals": F.col("goal")}
+    )
+    way = ["email", "session_number", "earlier"]
+    pages = (
+        rows.withColumn("earlier", F.col("goals") - F.col("goal").cast("int"))
+        .groupBy(*way, "uri")
+        .agg(F.max("goal").alias("reached"), F.max(~F.col("goal")).alias("passed"))
+    )
+    # One row for each page of a way, however often it was visited.
+    whole = Window.partitionBy(*way)
+    shared = pages.select("uri", "passed", F.max("reached").over(whole).alias("ends"), F.count_if("passed").over(whole).alias("n"))
+    credited = shared.where(F.col("ends") & (F.col("passed") | (F.col("n") == 0)))
+    return credited.groupBy("uri").agg(F.count("*").alias("goal_count"), F.sum(1 / F.greatest("n", F.lit(1))).alias("credit"))

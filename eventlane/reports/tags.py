@@ -7,6 +7,10 @@ list of distinct tags entirely inside the JVM (split / transform / filter), and
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +109,27 @@ def tag_trend(events: DataFrame) -> DataFrame:
         "event_count",
         (F.col("event_count") - F.coalesce("_prev", F.lit(0))).alias("count_change"),
     )
+
+
+def frequent_tag_sets(events: DataFrame, share: float = 0.001, least: int = 3) -> DataFrame:
+    """Sets of tags of any size on at least ``least`` events and ``share`` of all, and how strongly they imply each other.
+
+    One row per set and tag in it: the tag is ``consequent``, the others are
+    ``antecedent``.  ``confidence`` is how many of the events with the
+    antecedent carry the whole set; ``lift`` compares that with the consequent's
+    share of all events.
+    """
+    lists = events.select(tag_list("tags").alias("items"))
+    total = lists.count()
+    needed = max(least, math.ceil(total * Fraction(str(share))))
+    # Half an event below the threshold: rounding can't shift which whole number it means.
+    mined = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(1, total)), minConfidence=1.0).fit(lists)
+    sets = mined.freqItemsets.where(F.col("freq") >= needed).select(F.array_sort("items").alias("items"), F.col("freq").alias("event_count"))
+    rules = sets.select("items", "event_count", F.explode("items").alias("consequent")).select(
+        F.array_except("items", F.array("consequent")).alias("antecedent"), "consequent", "event_count"
+    )
+    of_antecedent = sets.select(F.col("items").alias("antecedent"), F.col("event_count").alias("_with"))
+    of_tag = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("event_count").alias("_own"))
+    joined = rules.join(of_antecedent, "antecedent", "left").join(of_tag, "consequent")
+    confidence = F.col("event_count") / F.coalesce("_with", F.lit(total))
+    return joined.select("antecedent", "consequent", "event_count", confidence.alias("confidence"), (confidence * total / F.col("_own")).alias("lift"))

@@ -106,15 +106,12 @@ FROM (SELECT CAST(date_trunc('month', timestamp) AS DATE) AS period, action, COU
 """
 
 
-def activity_trend(events: DataFrame) -> DataFrame:
-    """Each action's monthly count, its share of the month, and change since its previous month."""
-    counts = events.groupBy(month_start("timestamp").alias("period"), "action").agg(
-        F.count(F.lit(1)).alias("event_count")
-    )
-    # Both windows run over aggregated (period, action) rows.
-    per_period = Window.partitionBy("period")
-    per_action = Window.partitionBy("action").orderBy("period")
+def _trend(counts: DataFrame, grain: list[str]) -> DataFrame:
+    """Share of the period and change since the action's previous one; both windows run over aggregated rows."""
+    per_period = Window.partitionBy(*grain, "period")
+    per_action = Window.partitionBy(*grain, "action").orderBy("period")
     return counts.select(
+        *grain,
         "period",
         "action",
         "event_count",
@@ -123,6 +120,34 @@ def activity_trend(events: DataFrame) -> DataFrame:
     )
 
 
+def activity_trend(events: DataFrame) -> DataFrame:
+    """Each action's monthly count, its share of the month, and change since its previous month."""
+    counts = events.groupBy(month_start("timestamp").alias("period"), "action").agg(
+        F.count(F.lit(1)).alias("event_count")
+    )
+    return _trend(counts, [])
+
+
+ACTIVITY_TREND_GRAINS_SQL = """
+SELECT grain, period, action, event_count,
+       event_count / SUM(event_count) OVER (PARTITION BY grain, period) AS share,
+       event_count - LAG(event_count) OVER (PARTITION BY grain, action ORDER BY period) AS count_change
+FROM (SELECT grain, CAST(date_trunc(grain, timestamp) AS DATE) AS period, action, COUNT(*) AS event_count
+      FROM activity_store, (VALUES ('day'), ('week'), ('year')) g(grain) GROUP BY 1, 2, 3) t
+"""
+
+
+def activity_trend_grains(events: DataFrame, grains: tuple[str, ...] = ("day", "week", "year")) -> DataFrame:
+    """``activity_trend`` at several grains in one table; weeks start on Monday.
+
+    Events are counted once, by day; longer periods add up the days.
+    """
+    daily = events.groupBy(F.to_date("timestamp").alias("day"), "action").agg(F.count(F.lit(1)).alias("n"))
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), F.date_trunc(g, "day").cast("date").alias("period")) for g in grains])
+    counts = daily.select("action", "n", F.explode(periods).alias("p")).groupBy("p.grain", "p.period", "action")
+    return _trend(counts.agg(F.sum("n").alias("event_count")), ["grain"])
+
+
 DAILY_VOLUME_ANOMALIES_SQL = """
 WITH bounds AS (SELECT MIN(CAST(timestamp AS DATE)) AS lo, MAX(CAST(timestamp AS DATE)) AS hi FROM activity_store),
 days AS (SELECT CAST(d AS DATE) AS day FROM bounds, range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)),

@@ -13,9 +13,10 @@ empty field (``""``) is the empty string.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -55,18 +56,25 @@ def _norm_root(root: str) -> str:
     return re.sub(r"^/+", "", re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*:", "", root)).rstrip("/")
 
 
+def _without_words(column: str, words: Sequence[str]) -> Column:
+    value = F.col(column)
+    return F.when(~value.isin(*words), value).alias(column) if words else value
+
+
 def read_landed(
     spark: SparkSession,
     root: str,
     manifest: DataFrame,
     columns: list[str] = RAW_COLUMNS,
     multi_line: bool = True,
+    null_words: Sequence[str] = (),
 ) -> DataFrame:
     """The lines of the files listed in ``manifest`` (relative ``path``, ``header``).
 
     ``multi_line`` allows quoted values with line breaks; it also makes each
     file one task.  A producer that guarantees single-line records can turn
-    it off so that large files are split across tasks.
+    it off so that large files are split across tasks.  Fields whose whole text
+    is one of ``null_words`` are null too.
 
     Returns the text ``columns`` plus every manifest column (``file_id``,
     period, ...), joined on the file each line came from.  Empty when the
@@ -92,7 +100,7 @@ def read_landed(
         options = dict(LANDING_READ_OPTIONS, multiLine=str(multi_line).lower())
         scan = spark.read.schema(schema).options(**options).csv(sorted(paths))
         scans.append(
-            scan.select(*columns, F.col("_metadata.file_path").alias("_file_path"))
+            scan.select(*[_without_words(c, null_words) for c in columns], F.col("_metadata.file_path").alias("_file_path"))
         )
     lines = reduce(lambda a, b: a.unionByName(b), scans)
     prefix_len = len(_norm_root(root)) + 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventlane.plans import audits
+from eventlane.plans import audits, versions
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck, folder
 
@@ -29,6 +29,7 @@ CASES = {
     "cross_month_ids": (lambda r, f, s: audits.cross_month_ids(r, f), audits.CROSS_MONTH_IDS_SQL),
     "monthly_load_summary": (lambda r, f, s: audits.monthly_load_summary(r, f), audits.MONTHLY_LOAD_SUMMARY_SQL),
     "load_impact_by_month": (lambda r, f, s: audits.load_impact_by_month(r, f, s), audits.LOAD_IMPACT_BY_MONTH_SQL),
+    "event_version_history": (lambda r, f, s: versions.event_version_history(r, f), versions.EVENT_VERSION_HISTORY_SQL),
     "preview_month_changes": (
         lambda r, f, s: audits.preview_month_changes(r, f, s, 2024, 3),
         audits.PREVIEW_MONTH_CHANGES_SQL.replace("{year}", "2024").replace("{month}", "3"),

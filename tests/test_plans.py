@@ -69,3 +69,16 @@ def test_audits_use_equi_joins_only(spark):
                audits.redelivery_diff(raw, files), audits.find_duplicate_ids(raw)):
         plan = _plan(df)
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_sequences_shuffle_events_once(store):
+    """Window, join and sessions share one exchange of whole event rows; what else is shuffled has one row per user and day."""
+    spark = store.sparkSession
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(navigation.navigation_transitions(store))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    steps = [word for line in plan.splitlines() for word in ("Exchange", "Aggregate", "Window", "Join", "FileScan") if f"{word} " in line or f"{word}(" in line]
+    assert list(zip(steps, steps[1:])).count(("Exchange", "FileScan")) == 1, plan

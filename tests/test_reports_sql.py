@@ -14,6 +14,7 @@ CASES = [
     (volume.activity_rollup, volume.ACTIVITY_ROLLUP_SQL),
     (volume.hourly_activity_profile, volume.HOURLY_ACTIVITY_PROFILE_SQL),
     (volume.activity_trend, volume.ACTIVITY_TREND_SQL),
+    (volume.activity_trend_grains, volume.ACTIVITY_TREND_GRAINS_SQL),
     (volume.daily_volume_anomalies, volume.DAILY_VOLUME_ANOMALIES_SQL),
     (ranking.most_active_users, ranking.MOST_ACTIVE_USERS_SQL),
     (ranking.most_active_companies, ranking.MOST_ACTIVE_COMPANIES_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (navigation.sessionize_events, navigation.SESSIONIZE_EVENTS_SQL),
     (navigation.session_stats, navigation.SESSION_STATS_SQL),
     (navigation.entry_exit_pages, navigation.ENTRY_EXIT_PAGES_SQL),
+    (navigation.goal_attribution, navigation.GOAL_ATTRIBUTION_SQL),
     (similarity.similar_uris, similarity.SIMILAR_URIS_SQL),
 ]
 
