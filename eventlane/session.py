@@ -62,3 +62,10 @@ def materialize(df, purpose: str):
     path = new_work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` whose write has ended, in order; a stopped write is not among them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().getName() for f in found or [])
