@@ -8,7 +8,7 @@ meet in tiles: one for each leading n-gram and band of set sizes.
 Pairs within a tile are tried in rounds.  A round compares one member of each
 tile with those not yet connected to it, so a tile of thousands of near copies
 costs about as many comparisons as it has members.  What is still apart after the
-rounds is compared pair by pair.  Each comparison first bounds the overlap by the
+rounds is compared pair by pair, in blocks of bounded size.  Each comparison first bounds the overlap by the
 bits of hashed bitmaps and then intersects the sorted n-grams.
 """
 
@@ -34,6 +34,9 @@ DEPTH = 1
 BITMAP_BITS = 1024
 #: Rounds of comparing each tile with one member.
 ROUNDS = 2
+#: Members of a tile, and n-grams in all their sets, that one task compares with as many others.
+BLOCK_MEMBERS = 2048
+BLOCK_ELEMENTS = 1 << 20
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -109,16 +112,18 @@ def _may_reach(a: Column, b: Column, size_a: Column, size_b: Column, percent: in
     return F.arrow_udf(allowed, "boolean")(a, b, size_a, size_b)
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct n-grams reach the similarity."""
+    both = np.concatenate([x, y])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _reaches(a: Column, b: Column, percent: int) -> Column:
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = np.concatenate([x, y])
-            both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= percent * (len(both) - common))
-        return pa.array(out, pa.bool_())
+        sets = ((np.frombuffer(v.as_buffer(), np.uint64) for v in pair) for pair in zip(a, b))
+        return pa.array([_similar(x, y, percent) for x, y in sets], pa.bool_())
 
     return F.arrow_udf(similar, "boolean")(a, b)
 
@@ -134,29 +139,83 @@ def _similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     return materialize(full.where(_reaches(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"), "linked")
 
 
-def _tile_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of a tile's members from different components that the sizes and bitmaps allow, each tried in blocks."""
+def _possible(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a block's members from different components that the sizes and bitmaps allow, a few rows of the block at a time."""
+    label = np.unique(np.array(tile.column("label").to_pylist(), object), return_inverse=True)[1]
+    size, part = tile.column("size").to_numpy(), tile.column("part").to_numpy()
+    inside = tile.column("one")[0] == tile.column("two")[0]
+    bits = np.frombuffer(b"".join(tile.column("bitmap").to_pylist()), np.uint64).reshape(len(tile), -1)
+    step = max(1, (1 << 18) // len(tile))
+    for at in range(0, len(tile), step):
+        own = slice(at, at + step)
+        apart = np.bitwise_count(bits[own, None] ^ bits).sum(axis=2, dtype=np.int64)
+        apart = np.maximum(apart, np.abs(size[own, None] - size))
+        total = size[own, None] + size
+        allowed = (100 * (total - apart) >= percent * (total + apart)) & (label[own, None] != label)
+        if not inside:
+            # Members of one part meet in the block that has only this part.
+            allowed &= part[own, None] != part
+        one, two = np.nonzero(allowed)
+        ahead = one + at < two
+        yield one[ahead] + at, two[ahead]
+
+
+def _with_partners(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The members of a block that may be similar to another one; most blocks have none."""
+
+    def partners(tile: pa.Table) -> pa.Table:
+        found = np.zeros(len(tile), bool)
+        for one, two in _possible(tile, percent):
+            found[one] = found[two] = True
+        return tile.filter(pa.array(found))
+
+    return partners
+
+
+def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between members of a block, and of these only the ones that join two components.
 
-    def pairs(tile: pa.Table) -> pa.Table:
-        node = np.array(tile.column("node").to_pylist(), object)
-        label = np.unique(np.array(tile.column("label").to_pylist(), object), return_inverse=True)[1]
-        size = tile.column("size").to_numpy()
-        bits = np.frombuffer(b"".join(tile.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
-        step = max(1, (1 << 18) // len(node))
-        a, b = [], []
-        for at in range(0, len(node), step):
-            own = slice(at, at + step)
-            apart = np.bitwise_count(bits[own, None] ^ bits).sum(axis=2, dtype=np.int64)
-            apart = np.maximum(apart, np.abs(size[own, None] - size))
-            total = size[own, None] + size
-            one, two = np.nonzero((100 * (total - apart) >= percent * (total + apart)) & (label[own, None] != label))
-            ahead = one + at < two
-            a.append(node[one[ahead] + at])
-            b.append(node[two[ahead]])
-        one, two = np.concatenate(a), np.concatenate(b)
-        return pa.table({"a": pa.array(np.minimum(one, two), pa.binary()), "b": pa.array(np.maximum(one, two), pa.binary())})
+    So a block never gives more links than it has members, however many are similar.
+    """
+
+    def links(tile: pa.Table) -> pa.Table:
+        node, label = tile.column("node").to_pylist(), tile.column("label").to_pylist()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("members")]
+        root = {name: name for name in label}
+
+        def top(name: bytes) -> bytes:
+            while root[name] != name:
+                root[name] = name = root[root[name]]
+            return name
+
+        found = []
+        for pairs in _possible(tile, percent):
+            for one, two in zip(*map(np.ndarray.tolist, pairs)):
+                first, second = top(label[one]), top(label[two])
+                if first != second and _similar(sets[one], sets[two], percent):
+                    root[first] = second
+                    found.append(sorted((node[one], node[two])))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
-    return pairs
+    return links
+
+
+def _remaining_links(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Compare all members of each tile that are still in different components.
+
+    A large tile is cut into parts; each pair of parts is a block of its own, so
+    that one tile is spread over many tasks.
+    """
+    tile = ["token", "band"]
+    needed = F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("size") / BLOCK_ELEMENTS)
+    parts = apart.groupBy(*tile).agg(F.ceil(needed).cast("int").alias("parts"))
+    dealt = apart.join(parts, tile).withColumn("part", F.pmod(F.xxhash64("node", F.lit("part")), "parts").cast("int"))
+    pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("one"), F.greatest("part", other).alias("two"))))
+    rows = dealt.select(*tile, "node", "size", "label", "part", pair.alias("pair")).select(*tile, "pair.one", "pair.two", "part", "node", "size", "label")
+    block = [*tile, "one", "two"]
+    full = rows.join(nodes.select("node", "bitmap"), "node").select(*block, "part", "node", "size", "label", "bitmap")
+    likely = materialize(full.groupBy(*block).applyInArrow(_with_partners(percent), full.schema), "likely")
+    return likely.join(nodes.select("node", "members"), "node").groupBy(*block).applyInArrow(_joining_links(percent), "a binary, b binary")
 
 
 def _apart(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -182,35 +241,24 @@ def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     met = leads.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("token")
     tiles = leads.join(met, "token").select("node", "size", "token", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
     close = 100 * F.least("size", "other") >= percent * F.greatest("size", "other")
-    links = labels = tried = None
+    links = labels = None
     apart = materialize(_apart(tiles, labels), "apart")
-    turn = 0
-    while True:
-        if turn < ROUNDS:
-            # One member of each tile, another one each round, meets all members of other components.
-            draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label", "size")
-            chosen = apart.groupBy("token", "band").agg(F.min(draw).alias("p"))
-            chosen = chosen.select("token", "band", F.col("p.node").alias("a"), F.col("p.label").alias("from"), F.col("p.size").alias("other"))
-            pairs = apart.join(chosen, ["token", "band"]).where((F.col("label") != F.col("from")) & close)
-            pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        else:
-            full = apart.join(nodes.select("node", "bitmap"), "node")
-            pairs = full.groupBy("token", "band").applyInArrow(_tile_pairs(percent), "a binary, b binary").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
+    for turn in range(ROUNDS):
+        # One member of each tile, another one each round, meets all members of other components.
+        draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label", "size")
+        chosen = apart.groupBy("token", "band").agg(F.min(draw).alias("p"))
+        chosen = chosen.select("token", "band", F.col("p.node").alias("a"), F.col("p.label").alias("from"), F.col("p.size").alias("other"))
+        pairs = apart.join(chosen, ["token", "band"]).where((F.col("label") != F.col("from")) & close)
+        pairs = materialize(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
         found = _similar_pairs(pairs, nodes, percent)
-        some = not found.isEmpty()
-        if some:
-            links = found if links is None else links.union(found)
-            labels = components(links)
-        if turn == ROUNDS:
+        if found.isEmpty():
             break
-        # A round that tries nothing new leads straight to the last one, which leaves out no pair.
-        turn = turn + 1 if some or not pairs.isEmpty() else ROUNDS
-        tried = pairs if tried is None else tried.union(pairs)
-        if some:
-            apart = materialize(_apart(apart.drop("label"), labels), "apart")
+        links = found if links is None else links.union(found)
+        labels = components(links)
+        apart = materialize(_apart(apart.drop("label"), labels), "apart")
+    last = materialize(_remaining_links(apart, nodes, percent), "linked")
+    if not last.isEmpty():
+        labels = components(last if links is None else links.union(last))
     return labels if labels is not None else nodes.select("node", F.col("node").alias("label")).limit(0)
 
 
@@ -239,9 +287,12 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
 
 
 def keep_one_of_each(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows left when only the one of least id stays of every group of similar texts.
+    """The rows left when one row stays of every group of similar texts: that of least id, a null id first.
 
-    Of rows with the same id one stays.  Rows without an id can't be told apart and all stay.
+    Rows are told apart by id and text, so different texts with the same id, or
+    without one, are not taken for copies.  Of rows equal in both one stays.
     """
-    first = similar_groups(df, id, text).where(F.col(id) == F.col("component_id")).select(id).distinct()
-    return df.join(first, id, "left_semi").dropDuplicates([id]).select(df.columns).union(df.where(F.col(id).isNull()))
+    digest = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+    own = F.struct(F.col(id).alias("id"), digest.alias("digest")).alias("_row")
+    first = similar_groups(df.select(own, text), "_row", text).where("_row = component_id").select("_row").distinct()
+    return df.select(own, F.struct(*df.columns).alias("_kept")).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select("_kept.*")

@@ -63,7 +63,7 @@ def base_spans(text: str) -> list[Span]:
         floor = host.end() if host else at + 1
         at = text.find("@", floor)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
             out.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if 12 <= len(d := _digits(m[0])) <= 19 and _luhn(d):

@@ -22,7 +22,7 @@ from eventlane.llm.text import bound_batches
 CELLS = 1 << 27
 BLOCK = 1 << 20
 #: Keys a task counts before it passes its counts on.
-HELD = 1 << 22
+HELD = 1 << 20
 OFTEN = 32
 
 _MOST = (1 << 12) - 1

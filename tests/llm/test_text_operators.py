@@ -65,6 +65,25 @@ def test_similar_groups_equal_brute_force(spark):
         assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), label[row.doc_id])
 
 
+def test_blocks_of_a_tile_find_every_link(spark, monkeypatch):
+    """Many texts share passages without being similar; some are."""
+    monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", 7)
+    monkeypatch.setattr(ngram_join, "ROUNDS", 0)
+    common = prose(20, 30)
+    texts = [f"{common} {prose(100 + n, 20)}" for n in range(60)]
+    texts += [t.rsplit(" ", 1)[0] + " other" for t in texts[::7]]
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(frame(spark, texts)).collect()}
+    assert found == {n: n for n in range(60)} | {60 + n: 7 * n for n in range(9)}
+
+
+def test_one_row_of_each_group_stays_and_ids_may_repeat(spark):
+    a, b = prose(21, 60), prose(22, 60)
+    rows = [(3, a), (5, a), (5, b), (None, prose(23, 60)), (None, prose(24, 60)), (7, None), (8, ""), (9, b), (9, b)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, ngram_join.keep_one_of_each(df).collect()), key=repr)
+    assert kept == sorted([rows[0], *rows[2:7]], key=repr)
+
+
 def test_leaks_are_found_with_other_names_and_numbers(spark):
     item = "Yesterday the baker Tom sold 12 small loaves to Ann before noon and then gave Tom another 3 loaves"
     changed = item.replace("Tom", "Max").replace("Ann", "Eve").replace("12", "40").replace("3", "7")
@@ -181,15 +200,17 @@ def test_quality_learns_which_texts_are_bad(spark):
     [
         ("mail a.b@c.example.org, then x@y", ["email"]),
         ("at 10.0.0.255 or 10.0.0.256", ["ip"]),
-        ("card 4111 1111 1111 1111 not 4111 1111 1111 1112x", []),
+        ("card 4111 1111 1111 1111 not 4111 1111 1111 1112x", ["card"]),
         ("card 4111 1111 1111 1111.", ["card"]),
         ("call +1 (555) 555-0199 now", ["phone"]),
+        (f"at 10.{'0' * 5000}1.0.7", ["ip"]),
+        (f"at 10.{'1' * 5000}.0.7", []),
         ("", []),
     ],
 )
 def test_patterns_for_personal_data(text, kinds):
     found = [pii.KINDS[k] for _, k, _ in pii.base_spans(text)]
-    assert found == kinds or "not" in text
+    assert found == kinds
 
 
 def test_a_number_without_its_prefix_is_found_through_the_full_one(spark):
