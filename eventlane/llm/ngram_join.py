@@ -31,7 +31,7 @@ WIDTH = 5
 #: Percent of the union that the intersection must reach.
 SIMILARITY = 80
 DEPTH = 1
-BITMAP_BITS = 1024
+BITMAP_BITS = 4096
 #: Rounds of comparing each tile with one member.
 ROUNDS = 2
 #: Members of a tile, and n-grams in all their sets, that one task compares with as many others.
@@ -140,7 +140,10 @@ def _similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFram
 
 
 def _possible(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a block's members from different components that the sizes and bitmaps allow, a few rows of the block at a time."""
+    """Pairs of a block's members from different components that the sizes and bitmaps allow.
+
+    They come for a few rows of the block at a time, the likeliest first.
+    """
     label = np.unique(np.array(tile.column("label").to_pylist(), object), return_inverse=True)[1]
     size, part = tile.column("size").to_numpy(), tile.column("part").to_numpy()
     inside = tile.column("one")[0] == tile.column("two")[0]
@@ -157,7 +160,43 @@ def _possible(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.nda
             allowed &= part[own, None] != part
         one, two = np.nonzero(allowed)
         ahead = one + at < two
-        yield one[ahead] + at, two[ahead]
+        one, two = one[ahead], two[ahead]
+        order = np.argsort(apart[one, two] / total[one, two], kind="stable")
+        yield one[order] + at, two[order]
+
+
+class _Groups:
+    """Components that grow as members are linked."""
+
+    def __init__(self, labels: list[bytes]):
+        self.root = {name: name for name in labels}
+
+    def top(self, name: bytes) -> bytes:
+        root = self.root
+        while root[name] != name:
+            root[name] = name = root[root[name]]
+        return name
+
+
+def _likeliest_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Of a block's possible pairs those that would join its components, were they all similar: fewer than it has members."""
+
+    def pairs(tile: pa.Table) -> pa.Table:
+        node, label = tile.column("node").to_pylist(), tile.column("label").to_pylist()
+        groups, found = _Groups(label), []
+        for possible in _possible(tile, percent):
+            for one, two in zip(*map(np.ndarray.tolist, possible)):
+                first, second = groups.top(label[one]), groups.top(label[two])
+                if first != second:
+                    groups.root[first] = second
+                    found.append(sorted((node[one], node[two])))
+        return _pair_table(found)
+
+    return pairs
+
+
+def _pair_table(pairs: list[list[bytes]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
 
 
 def _with_partners(percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -181,27 +220,23 @@ def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
     def links(tile: pa.Table) -> pa.Table:
         node, label = tile.column("node").to_pylist(), tile.column("label").to_pylist()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("members")]
-        root = {name: name for name in label}
-
-        def top(name: bytes) -> bytes:
-            while root[name] != name:
-                root[name] = name = root[root[name]]
-            return name
-
-        found = []
-        for pairs in _possible(tile, percent):
-            for one, two in zip(*map(np.ndarray.tolist, pairs)):
-                first, second = top(label[one]), top(label[two])
+        groups, found = _Groups(label), []
+        for possible in _possible(tile, percent):
+            for one, two in zip(*map(np.ndarray.tolist, possible)):
+                first, second = groups.top(label[one]), groups.top(label[two])
                 if first != second and _similar(sets[one], sets[two], percent):
-                    root[first] = second
+                    groups.root[first] = second
                     found.append(sorted((node[one], node[two])))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+        return _pair_table(found)
 
     return links
 
 
-def _remaining_links(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Compare all members of each tile that are still in different components.
+BLOCK = ["token", "band", "one", "two"]
+
+
+def _blocks(apart: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of each tile in blocks for comparing all of them with each other.
 
     A large tile is cut into parts; each pair of parts is a block of its own, so
     that one tile is spread over many tasks.
@@ -212,10 +247,14 @@ def _remaining_links(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFr
     dealt = apart.join(parts, tile).withColumn("part", F.pmod(F.xxhash64("node", F.lit("part")), "parts").cast("int"))
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("one"), F.greatest("part", other).alias("two"))))
     rows = dealt.select(*tile, "node", "size", "label", "part", pair.alias("pair")).select(*tile, "pair.one", "pair.two", "part", "node", "size", "label")
-    block = [*tile, "one", "two"]
-    full = rows.join(nodes.select("node", "bitmap"), "node").select(*block, "part", "node", "size", "label", "bitmap")
-    likely = materialize(full.groupBy(*block).applyInArrow(_with_partners(percent), full.schema), "likely")
-    return likely.join(nodes.select("node", "members"), "node").groupBy(*block).applyInArrow(_joining_links(percent), "a binary, b binary")
+    return rows.join(nodes.select("node", "bitmap"), "node").select(*BLOCK, "part", "node", "size", "label", "bitmap")
+
+
+def _remaining_links(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Compare all members of each tile that are still in different components, by their sets where bitmaps leave it open."""
+    full = _blocks(apart, nodes)
+    open_ = materialize(full.groupBy(*BLOCK).applyInArrow(_with_partners(percent), full.schema), "open")
+    return open_.join(nodes.select("node", "members"), "node").groupBy(*BLOCK).applyInArrow(_joining_links(percent), "a binary, b binary")
 
 
 def _apart(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -243,16 +282,20 @@ def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     close = 100 * F.least("size", "other") >= percent * F.greatest("size", "other")
     links = labels = None
     apart = materialize(_apart(tiles, labels), "apart")
-    for turn in range(ROUNDS):
+    for turn in range(ROUNDS + 1):
         # One member of each tile, another one each round, meets all members of other components.
         draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "label", "size")
         chosen = apart.groupBy("token", "band").agg(F.min(draw).alias("p"))
         chosen = chosen.select("token", "band", F.col("p.node").alias("a"), F.col("p.label").alias("from"), F.col("p.size").alias("other"))
         pairs = apart.join(chosen, ["token", "band"]).where((F.col("label") != F.col("from")) & close)
-        pairs = materialize(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
+        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+        if turn == ROUNDS:
+            # By now few texts have a partner left; the bitmaps tell the likely ones.
+            pairs = _blocks(apart, nodes).groupBy(*BLOCK).applyInArrow(_likeliest_pairs(percent), "a binary, b binary")
+        pairs = materialize(pairs.distinct(), "pairs")
         found = _similar_pairs(pairs, nodes, percent)
         if found.isEmpty():
-            break
+            continue
         links = found if links is None else links.union(found)
         labels = components(links)
         apart = materialize(_apart(apart.drop("label"), labels), "apart")
