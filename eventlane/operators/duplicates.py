@@ -100,11 +100,10 @@ def rekey_id_collisions(
     group = group or []
     new_key = new_key if new_key is not None else content_id(ordered)
     keyed = rows.where(F.col(key).isNotNull())
+    # Only ids are counted; whole rows are compared for the few that repeat.
+    repeated = keyed.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
     colliding = (
-        keyed.groupBy(*group, key)
-        .agg(F.min(nulls_last_key(ordered)).alias("_min_c"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .drop("_n")
+        keyed.join(repeated, [*group, key], "left_semi").groupBy(*group, key).agg(F.min(nulls_last_key(ordered)).alias("_min_c"))
     )
     joined = rows.join(colliding, [*group, key], "left")
     is_new = F.col("_min_c").isNotNull() & (nulls_last_key(ordered) != F.col("_min_c"))

@@ -65,7 +65,8 @@ def clean_lines(
     in_month = parsed.where(
         (F.year("timestamp") == F.col("period_year")) & (F.month("timestamp") == F.col("period_month"))
     )
-    deduped = drop_true_duplicates(in_month)
+    # Finding colliding ids needs the rows more than once; the files are read and parsed only once.
+    deduped = materialize(drop_true_duplicates(in_month), "distinct-lines")
     return rekey_id_collisions(deduped, STAGED_COLUMNS, group=[*load_cols, *PERIOD], key=KEY, flag=flag)
 
 

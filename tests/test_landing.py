@@ -85,3 +85,11 @@ def test_single_line_reading_gives_the_same_rows(spark, landing):
     multi = sorted(map(tuple, read_landed(spark, root, manifest).select(*cols).collect()), key=repr)
     single = sorted(map(tuple, read_landed(spark, root, manifest, multi_line=False).select(*cols).collect()), key=repr)
     assert single == multi
+
+
+def test_a_month_is_cleaned_in_one_read_of_its_files(spark, landing):
+    root, manifest = landing
+    lines = read_landed(spark, root, monthly.month_files(manifest, 2024, 3))
+    plan = monthly.clean_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    # What is left to do starts from the parsed, distinct rows.
+    assert "Format: CSV" not in plan and "Format: Parquet" in plan
