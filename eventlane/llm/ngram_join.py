@@ -15,6 +15,7 @@ bits of hashed bitmaps and then intersects the sorted n-grams.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from eventlane.llm import sketch
 from eventlane.llm import text as T
 from eventlane.llm.components import components
-from eventlane.session import materialize
+from eventlane.session import materialize, new_work_dir
 
 WIDTH = 5
 #: Percent of the union that the intersection must reach.
@@ -272,6 +273,15 @@ def _apart(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
     return labelled.join(kept.select("tile.*"), ["token", "band"])
 
 
+def _store_nodes(nodes: DataFrame) -> str:
+    """Write the nodes in buckets by ``node`` under a new table name: later joins then move the pairs, not the sets."""
+    spark = nodes.sparkSession
+    name = f"eventlane_nodes_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nodes.write.format("parquet").option("path", new_work_dir(spark, "nodes")).bucketBy(buckets, "node").saveAsTable(name)
+    return name
+
+
 def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Components of the similar sets among ``nodes`` (node, size, lead, bitmap, members): ``node``, ``label``."""
     # Similar sets are in one band of sizes or in neighbouring ones, and so share a tile.
@@ -302,7 +312,7 @@ def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     last = materialize(_remaining_links(apart, nodes, percent), "linked")
     if not last.isEmpty():
         labels = components(last if links is None else links.union(last))
-    return labels if labels is not None else nodes.select("node", F.col("node").alias("label")).limit(0)
+    return labels if labels is not None else nodes.sparkSession.createDataFrame([], "node binary, label binary")
 
 
 def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = SIMILARITY) -> DataFrame:
@@ -321,7 +331,10 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
 
     equal = profiles.where("set_name is not null").groupBy("set_name").agg(F.min("id").alias("least"))
     leading = profiles.where("lead is not null").select(F.col("set_name").alias("node"), "size", "lead", "bitmap", "members")
-    labels = link_sets(materialize(leading.dropDuplicates(["node"]), "nodes"), percent)
+    stored = _store_nodes(leading.dropDuplicates(["node"]))
+    labels = link_sets(df.sparkSession.table(stored), percent)
+    # The labels are written by now; only the table's name goes.
+    df.sparkSession.sql(f"DROP TABLE {stored}")
     grouped = equal.join(labels, equal.set_name == labels.node, "left").select("set_name", "least", F.coalesce("label", "set_name").alias("label"))
     reached = grouped.groupBy("label").agg(F.min("least").alias("component_id"))
     of_set = grouped.join(reached, "label").select("set_name", "component_id")
