@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.llm import bpe, decontaminate, language, main_text, merges, ngram_join, pii, quality, repeats, sharding, url_filter
+from eventlane.session import materialize
 
 SHARDS = 24
 
@@ -119,7 +120,8 @@ def base_failed(m: Column) -> Column:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules for every document, and whether it is kept."""
-    measured = quality.with_metrics(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    # The votes are counted before they are weighed, so the counts are read twice.
+    measured = materialize(quality.with_metrics(_table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "metrics")
     m = F.col("metrics")
     scored = quality.score_quality(measured, quality.default_rules(m))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from eventlane.llm import text as T
 
-METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_marks"]
+METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_marks", "n_echoes", "n_plain"]
 
-#: The largest share of good texts that a rule may find bad.
-FALSE_ALARMS = 0.002
+#: A word that already stood among so many words before it is an echo.
+ECHO = 20
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _MARK = np.isin(np.arange(256), np.frombuffer(b"!?", np.uint8))
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _LETTER = _UPPER | np.isin(np.arange(256), np.arange(97, 123))
+#: Letters, digits, and the first byte of every character beyond ASCII.
+_PLAIN = _LETTER | np.isin(np.arange(256), np.arange(48, 58)) | (np.arange(256) >= 0xC0)
 _NEWLINE = np.arange(256) == 10
 
 
@@ -44,6 +46,14 @@ def _repeats(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return again, before
 
 
+def _echoes(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each word, whether the same one stands in the same row at most ECHO words before it."""
+    order = np.lexsort((hashes, rows))
+    found = np.zeros(len(rows), bool)
+    found[order[1:]] = (np.diff(rows[order]) == 0) & (np.diff(hashes[order]) == 0) & (np.diff(order) <= ECHO)
+    return found
+
+
 def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The metrics of every text of a block."""
     starts, ends, first = T.words(data, offsets)
@@ -74,6 +84,8 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         "n_upper": _count(_UPPER[data], offsets),
         "n_letters": _count(_LETTER[data], offsets),
         "n_marks": _count(_MARK[data], offsets),
+        "n_echoes": _count(_echoes(np.repeat(np.arange(len(n_words)), n_words), hashes), first),
+        "n_plain": _count(_PLAIN[data], offsets),
     }
 
 
@@ -81,7 +93,9 @@ def with_metrics(df: DataFrame, text: str = "text") -> DataFrame:
     """Add a struct column ``metrics`` with the counts named in METRICS; a null text counts as empty.
 
     ``n_dup_lines`` counts lines that equal an earlier line, ``n_repeat_words``
-    the words inside any three-word window that the text has twice or more.
+    the words inside any three-word window that the text has twice or more,
+    ``n_echoes`` words that stood shortly before, ``n_plain`` characters that are
+    letters, digits or beyond ASCII.
     """
 
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -97,47 +111,47 @@ def with_metrics(df: DataFrame, text: str = "text") -> DataFrame:
 def default_rules(m: Column) -> dict[str, Column]:
     """One vote per rule from a metrics struct: 1 good, -1 bad, 0 abstains.
 
-    A rule that looks for one fault says nothing about texts without it.
+    Every rule votes both ways, and each fault is seen by more than one rule:
+    only rules that agree or contradict each other show which of them to trust.
     """
 
     def share(part: str, whole: str) -> Column:
         return m[part] / F.greatest(m[whole], F.lit(1))
 
-    def fault(found: Column) -> Column:
-        return F.when(found, -1).otherwise(0)
+    def vote(bad: Column, good: Column) -> Column:
+        return F.when(bad, -1).when(good, 1).otherwise(0)
 
-    length = share("word_chars", "n_words")
+    symbols, marks, capitals = share("n_symbols", "n_words"), share("n_marks", "n_words"), share("n_upper", "n_letters")
+    lines, repeats, echoes = share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words"), share("n_echoes", "n_words")
+    plain, length = share("n_plain", "word_chars"), share("word_chars", "n_words")
     return {
-        "symbols": fault(share("n_symbols", "n_words") > 0.1),
-        "lines": fault((share("n_dup_lines", "n_lines") > 0.3) & (m["n_dup_lines"] >= 3)),
-        "repeats": fault(share("n_repeat_words", "n_words") > 0.3),
-        "capitals": fault(share("n_upper", "n_letters") > 0.4),
-        "marks": fault(share("n_marks", "n_words") > 0.3),
-        "word_length": F.when(length.between(3, 10), 1).when((length < 2.5) | (length > 14), -1).otherwise(0),
-        "size": F.when(m["n_words"] >= 100, 1).when(m["n_words"] < 20, -1).otherwise(0),
+        "symbols": vote(symbols > 0.1, symbols < 0.02),
+        "plain": vote(plain < 0.8, plain > 0.9),
+        "marks": vote(marks > 0.3, marks < 0.1),
+        "capitals": vote(capitals > 0.4, capitals < 0.2),
+        "lines": vote((lines > 0.3) & (m["n_dup_lines"] >= 3), lines < 0.1),
+        "repeats": vote(repeats > 0.3, repeats < 0.1),
+        "echoes": vote(echoes > 0.6, echoes < 0.4),
+        "word_length": vote((length < 2.5) | (length > 7), length.between(3, 6.5)),
+        "size": vote(m["n_words"] < 20, m["n_words"] >= 100),
     }
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, tolerance: float = 1e-9, false_alarms: float = FALSE_ALARMS) -> np.ndarray:
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500, tolerance: float = 1e-9) -> np.ndarray:
     """The probability of a good text for each vote pattern, by expectation-maximisation.
 
     ``patterns`` has a row for each pattern and a column for each rule.  Rules
-    are taken as independent given the quality.  At the start a text is good if no
-    rule found it bad; ten counts of prior belief keep estimates off 0 and 1.  No
-    rule is believed to find more than ``false_alarms`` of the good texts bad:
-    faults that never come together would otherwise pass for noise.
+    are taken as independent given the quality.  At the start a text that any rule
+    found bad is rather bad; from then on a rule counts as much as the others bear
+    it out.  Ten counts of prior belief keep estimates off 0 and 1.
     """
     votes = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
-    good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
+    good = np.where((patterns < 0).any(axis=1), 0.3, 0.9)
     prior = np.array([[2.0, 2.0, 6.0], [6.0, 2.0, 2.0]])
     for _ in range(rounds):
         weight = np.stack([good, 1 - good]) * counts
         seen = np.einsum("cp,prv->crv", weight, votes) + prior[:, None, :]
-        rates = seen / seen.sum(axis=2, keepdims=True)
-        alarms = np.minimum(rates[0, :, 0], false_alarms)
-        rates[0, :, 1:] *= ((1 - alarms) / (1 - rates[0, :, 0]))[:, None]
-        rates[0, :, 0] = alarms
-        log = np.log(rates)
+        log = np.log(seen / seen.sum(axis=2, keepdims=True))
         share = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         score = np.einsum("prv,crv->cp", votes, log) + np.log(share)[:, None]
         new = 1 / (1 + np.exp(np.clip(score[1] - score[0], -700, 700)))

@@ -195,6 +195,18 @@ def test_quality_learns_which_texts_are_bad(spark):
     assert min(scored[i] for i in range(60)) > 0.5 > max(scored[i] for i in range(60, 69))
 
 
+def test_quality_overrules_a_rule_that_the_others_contradict():
+    rng = np.random.default_rng(3)
+    is_good = rng.random(4000) < 0.8
+    right = rng.random((4000, 5)) < [0.95, 0.9, 0.92, 0.9, 0.5]  # the last rule is a coin toss
+    votes = np.where(is_good[:, None] == right, 1, -1)
+    patterns, at, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    good = quality.fit_votes(patterns, counts.astype(float))
+    assert ((good[at] >= 0.5) == is_good).mean() > 0.96
+    alone = (patterns == [1, 1, 1, 1, -1]).all(axis=1)
+    assert good[alone] > 0.9
+
+
 @pytest.mark.parametrize(
     "text, kinds",
     [
