@@ -4,7 +4,9 @@ Pages of one host come from one template.  Its tokens are the elements of a page
 and its blocks of text.  Tokens that occur equally often on every page of the
 host form an equivalence class.  Classes of several tokens that span nearly all
 pages are the template; what varies between their members are its slots, and the
-slots outside page furniture hold a page's text.
+slots outside page furniture hold a page's text.  On a page a class holds only
+where its members stand in the order that they have on the whole host.  A host of
+few different pages shows no template: what they share may well be their text.
 
 Occurrence vectors over all pages of a host are never gathered.  Each token has
 the sum of one hash per page and count, and equal vectors give equal sums, so
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 from zlib import crc32
@@ -65,6 +68,8 @@ HELD = 50_000
 #: Percent of a host's pages that a class of the template spans, and its least number of tokens.
 SUPPORT = 90
 TOKENS = 2
+#: Different pages that must share a token before it can belong to the template.
+PAGES = 5
 
 
 def _is_marked(name: str, labels: list[str]) -> bool:
@@ -135,18 +140,22 @@ def walk(page: str, is_furniture: Callable[[int], bool]) -> Iterator[tuple[str,
 
 
 def read_blocks(page: str, is_furniture: Callable[[int], bool]) -> tuple[list[tuple[str, int, int]], dict[int, list[int]]]:
-    """The blocks of text outside furniture, with the token and passage of each, and every element's number and characters."""
+    """The blocks of text outside furniture, with the token and passage of each, and every element's number and characters.
+
+    Blocks inside an ``article`` element have the token 0: they are text even if every page has them.
+    """
     blocks: list[tuple[str, int, int]] = []
     elements: dict[int, list[int]] = {}
     held = [0]  # characters in each open element, the page itself first
     passages, opened = [0], 0
+    articles = 0
     parts: list[str] = []
     at = 0
 
     def end_block() -> None:
         text = " ".join(references.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, at << 31 ^ crc32(text.encode("utf-8", "replace")), passages[-1]))
+            blocks.append((text, 0 if articles else at << 31 ^ crc32(text.encode("utf-8", "replace")), passages[-1]))
             held[-1] += len(text)
         parts.clear()
 
@@ -160,10 +169,12 @@ def read_blocks(page: str, is_furniture: Callable[[int], bool]) -> tuple[list[tu
             end_block()
         if kind == "open":
             opened += 1
+            articles += value == "article"
             passages.append(passages[-1] if value in PARTS else opened)
             held.append(0)
         elif kind == "close":
             passages.pop()
+            articles -= value == "article"
             chars = held.pop()
             held[-1] += chars
             if clean:
@@ -174,13 +185,16 @@ def read_blocks(page: str, is_furniture: Callable[[int], bool]) -> tuple[list[tu
     return blocks, elements
 
 
+COUNTS = ["host", "sort", "token", "pages", "times", "print", "chars", "around", "place", "seen"]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[tuple[str, str, int], list[int]] = {}
 
     def rows() -> pa.RecordBatch:
         columns = [*zip(*(k + tuple(v) for k, v in totals.items()))]
         totals.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["host", "sort", "token", "pages", "times", "print", "chars", "around", "low", "high"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], COUNTS)
 
     for batch in batches:
         for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
@@ -188,16 +202,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks, elements = read_blocks(page or "", lambda place: marked.add(place) or False)
             if not blocks:
                 continue
-            key = crc32(repr([token for _, token, _ in blocks]).encode())
+            key = crc32("\n".join(text for text, _, _ in blocks).encode("utf-8", "replace"))
             around = sum(len(text) for text, _, _ in blocks)
-            seen = {("text", token): (times, 0) for token, times in Counter(token for _, token, _ in blocks).items()}
+            first = {token: i for i, (_, token, _) in reversed([*enumerate(blocks)]) if token}
+            seen = {("text", token): (times, 0) for token, times in Counter(token for _, token, _ in blocks if token).items()}
             seen |= {("marked" if place in marked else "element", place): own for place, own in elements.items()}
             seen["page", 0] = 1, around
             for (sort, token), (times, chars) in seen.items():
-                own = totals.setdefault((host, sort, token), [0, 0, 0, 0, 0, key, key])
-                for i, value in enumerate((1, times, (key * (2 * times + 1)) % (1 << 32), chars, around)):
+                own = totals.setdefault((host, sort, token), [0] * 7)
+                for i, value in enumerate((1, times, (key * (2 * times + 1)) % (1 << 32), chars, around, first.get(token, 0))):
                     own[i] += value
-                own[5:] = min(own[5], key), max(own[6], key)
+                own[6] |= 1 << key % 63
             if len(totals) > HELD:
                 yield rows()
     if totals:
@@ -205,38 +220,63 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deduce_templates(df: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """For every host, ``fixed``: the blocks of text that belong to its template, and ``spared``: places that are no furniture.
+    """For every host, ``fixed``: the classes of text in its template, each in page order, and ``spared``: places that are no furniture.
 
     Pages without text don't count.  A class of the template has at least two
-    tokens and spans nine tenths of the host's pages.  Text that only copies of
-    one page share is no part of it.  An element marked as furniture by its class
-    or id is spared when it holds most of the text of the pages that have it.
+    tokens and spans nine tenths of the host's pages, and about five different
+    ones or more; copies of a page count once there.  An element marked as furniture
+    by its class or id is spared when it holds most of the text of the pages that have it.
     """
-    schema = "host string, sort string, token long, pages long, times long, print long, chars long, around long, low long, high long"
+    schema = "host string, sort string, token long, pages long, times long, print long, chars long, around long, place long, seen long"
     counted = df.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(_count, schema)
-    sums = [*[F.sum(c).alias(c) for c in ("pages", "times", "print", "chars", "around")], F.min("low").alias("low"), F.max("high").alias("high")]
-    tokens = materialize(counted.groupBy("host", "sort", "token").agg(*sums).where("low != high or sort = 'marked'"), "tokens")
+    sums = [F.sum(c).alias(c) for c in ("pages", "times", "print", "chars", "around", "place")]
+    # Different pages set different bits, but for a few that meet in one.
+    common = F.bit_count("seen") >= PAGES
+    tokens = counted.groupBy("host", "sort", "token").agg(*sums, F.bit_or("seen").alias("seen")).where(common | (F.col("sort") == "marked"))
+    tokens = materialize(tokens, "tokens")
     whole = tokens.where("sort = 'page'").select("host", F.col("pages").alias("all_pages"))
-    wide = tokens.where("low != high").join(whole, "host").where(F.col("pages") * 100 >= F.col("all_pages") * SUPPORT)
+    wide = tokens.where(common).join(whole, "host").where(F.col("pages") * 100 >= F.col("all_pages") * SUPPORT)
     # Tokens with equal occurrence vectors are one class; its members share pages, times and print.
-    members = [F.count("*").alias("members"), F.collect_list(F.when(F.col("sort") == "text", F.col("token"))).alias("texts")]
-    classes = wide.groupBy("host", "pages", "times", "print").agg(*members).where(F.col("members") >= TOKENS)
-    spared = tokens.where("sort = 'marked' and 2 * chars > around").select("host", F.array().cast("array<long>").alias("texts"), F.col("token").alias("place"))
-    found = classes.select("host", "texts", F.lit(None).cast("long").alias("place")).union(spared)
-    return found.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"), F.collect_list("place").alias("spared"))
-
-
-def slot_text(page: str, fixed: list[int] | None, spared: list[int] | None) -> str:
+    texts = F.sort_array(F.collect_list(F.when(F.col("sort") == "text", F.struct("place", "token"))))
+    classes = wide.groupBy("host", "pages", "times", "print").agg(F.count("*").alias("members"), texts.alias("texts")).where(F.col("members") >= TOKENS)
+    ordered = classes.where(F.size("texts") > 0).select("host", F.col("texts.token").alias("texts"), F.lit(None).cast("long").alias("place"))
+    spared = tokens.where("sort = 'marked' and 2 * chars > around").select("host", F.lit(None).cast("array<long>").alias("texts"), F.col("token").alias("place"))
+    return ordered.union(spared).groupBy("host").agg(F.collect_list("texts").alias("fixed"), F.collect_list("place").alias("spared"))
+
+
+def _in_order(ranks: list[tuple[int, int]]) -> list[int]:
+    """Of (rank, block) pairs in page order, the blocks of a longest run whose ranks never fall."""
+    ends: list[int] = []
+    last: list[int] = []
+    before: dict[int, int] = {}
+    for rank, block in ranks:
+        at = bisect_right(ends, rank)
+        before[block] = last[at - 1] if at else -1
+        ends[at:at + 1], last[at:at + 1] = [rank], [block]
+    run, block = [], last[-1] if last else -1
+    while block >= 0:
+        run.append(block)
+        block = before[block]
+    return run
+
+
+def slot_text(page: str, fixed: list[list[int]] | None, spared: list[int] | None) -> str:
     """The blocks of text in the template's slots, joined by an empty line.
 
     A slot runs from the first to the last block of a passage that is not fixed,
     so a sentence that every article repeats in its middle stays.
     """
-    template, text_places = frozenset(fixed or ()), frozenset(spared or ())
+    text_places = frozenset(spared or ())
     blocks = read_blocks(page, lambda place: place not in text_places)[0]
+    rank = {token: (n, i) for n, members in enumerate(fixed or ()) for i, token in enumerate(members)}
+    found: dict[int, list[tuple[int, int]]] = {}
+    for i, (_, token, _) in enumerate(blocks):
+        if token in rank:
+            found.setdefault(rank[token][0], []).append((rank[token][1], i))
+    template = {i for ranks in found.values() for i in _in_order(ranks)}
     slots: dict[int, tuple[int, int]] = {}
-    for i, (_, token, passage) in enumerate(blocks):
-        if token not in template:
+    for i, (_, _, passage) in enumerate(blocks):
+        if i not in template:
             slots[passage] = slots.get(passage, (i, i))[0], i
     none = (1, 0)
     return "\n\n".join(text for i, (text, _, passage) in enumerate(blocks) if slots.get(passage, none)[0] <= i <= slots.get(passage, none)[1])
@@ -253,6 +293,8 @@ def extract_text(df: DataFrame, templates: DataFrame, url: str = "url", html: st
         rows = zip(*(c.to_pylist() for c in (pages, fixed, spared)))
         return pa.array([slot_text(page or "", *own) for page, *own in rows], pa.string())
 
+    # Once written, the templates have a known size: small ones go to the pages, instead of the pages to them.
+    templates = materialize(templates, "templates")
     texts = templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"), F.col("spared").alias("_spared"))
     joined = df.withColumn("_host", host_of(F.col(url))).join(texts, "_host", "left")
     text: Column = F.arrow_udf(extract, "string")(F.col(html), F.col("_fixed"), F.col("_spared"))

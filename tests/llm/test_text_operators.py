@@ -3,6 +3,7 @@
 All texts, addresses and numbers here are made up for the tests.
 """
 
+import itertools
 import os
 import re
 from collections import Counter
@@ -187,6 +188,25 @@ def test_a_class_name_does_not_hide_most_of_the_text(spark, tag):
     assert main_texts(spark, page)[4] == main_texts(spark, page, 1)[0].replace("0", "4") == "A longer article 4"
 
 
+def test_text_that_articles_share_stays(spark):
+    page = "<body><{tag}><h1>Weekly report</h1><p>Issue {n}</p><p>Contact the desk.</p></{tag}>"
+    for tag, count in (("div", 2), ("article", 2), ("article", 30)):
+        assert main_texts(spark, page.replace("{tag}", tag), count)[1] == "Weekly report\n\nIssue 1\n\nContact the desk."
+
+
+def test_a_template_of_plain_elements_leaves_only_the_article(spark):
+    page = "<body><div>Home</div><div>About us</div><div><p>Story {n}<p>About us<p>It ends {n}</div><div>We use cookies</div><div>All rights reserved</div>"
+    assert main_texts(spark, page, 30)[3] == "Story 3\n\nAbout us\n\nIt ends 3"
+
+
+@pytest.mark.parametrize("ranks", [[], [0], [0, 1, 2], [2, 0, 1], [1, 1, 0, 3, 2, 2], [3, 2, 1, 0]])
+def test_members_of_a_class_count_where_they_keep_their_order(ranks):
+    run = main_text._in_order([(rank, i) for i, rank in enumerate(ranks)])[::-1]
+    subsets = (c for n in range(len(ranks) + 1) for c in itertools.combinations(range(len(ranks)), n))
+    longest = max((c for c in subsets if [ranks[i] for i in c] == sorted(ranks[i] for i in c)), key=len)
+    assert run == sorted(run) and len(run) == len(longest) and [ranks[i] for i in run] == sorted(ranks[i] for i in run)
+
+
 def test_quality_learns_which_texts_are_bad(spark):
     good = [prose(n, 120) for n in range(60)]
     bad = [" ".join(w + "###" for w in prose(n, 120).split()) for n in range(6)] + ["same old line\n" * 40] * 3
