@@ -60,7 +60,7 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 
