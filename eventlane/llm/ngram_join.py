@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +62,17 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
         yield a, hashes[new], np.searchsorted(row[new], np.arange(len(size) + 1))
 
 
+def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The set of each text, one after the other."""
+    for _, hashes, offsets in shingle_sets(column, width):
+        yield from (hashes[start:end] for start, end in zip(offsets[:-1], offsets[1:]))
+
+
 def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per row its set size, a 128-bit name of the set, and, if it may have partners, leading n-grams, bitmap and set."""
+    """Per row its set size, a 128-bit name of the set, and, if it may have partners, leading n-grams, bitmap and text.
+
+    Texts are kept instead of their sets: they are smaller, above all when compressed, and give the sets again.
+    """
     for batch in batches:
         for first, hashes, offsets in shingle_sets(batch.column("text"), width):
             rows: list[tuple] = []
@@ -71,7 +81,7 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits:
             for start, end in zip(offsets[:-1], offsets[1:]):
                 size = int(end - start)
                 if not size:
-                    rows.append((0, None, None, None, None))
+                    rows.append((0, None, None, None))
                     continue
                 own = hashes[start:end]
                 name = np.array([np.bitwise_xor.reduce(T.mix(own)), other[start:end].sum(dtype=np.uint64)]).tobytes()
@@ -79,12 +89,13 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits:
                 order = np.lexsort((own, level[start:end]))[:lead]
                 lead_tokens = own[order][level[start:end][order] > 0]
                 if not len(lead_tokens):
-                    rows.append((size, name, None, None, None))
+                    rows.append((size, name, None, None))
                     continue
                 bitmap = np.zeros(BITMAP_BITS, bool)
                 bitmap[own % np.uint64(BITMAP_BITS)] = True
-                rows.append((size, name, lead_tokens.view(np.int64), np.packbits(bitmap).tobytes(), own.tobytes()))
-            size, name, lead, bitmap, members = zip(*rows)
+                rows.append((size, name, lead_tokens.view(np.int64), np.packbits(bitmap).tobytes()))
+            size, name, lead, bitmap = zip(*rows)
+            partnered = pa.array([bits is not None for bits in bitmap])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(first, len(rows)),
@@ -92,9 +103,9 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits:
                     pa.array(name, pa.binary()),
                     pa.array(lead, pa.list_(pa.int64())),
                     pa.array(bitmap, pa.binary()),
-                    pa.array(members, pa.binary()),
+                    pc.if_else(partnered, batch.column("text").slice(first, len(rows)), pa.scalar(None, batch.column("text").type)),
                 ],
-                ["id", "size", "set_name", "lead", "bitmap", "members"],
+                ["id", "size", "set_name", "lead", "bitmap", "text"],
             )
 
 
@@ -121,23 +132,22 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def _reaches(a: Column, b: Column, percent: int) -> Column:
+def _reaches(a: Column, b: Column, percent: int, width: int) -> Column:
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        sets = ((np.frombuffer(v.as_buffer(), np.uint64) for v in pair) for pair in zip(a, b))
-        return pa.array([_similar(x, y, percent) for x, y in sets], pa.bool_())
+        return pa.array([_similar(x, y, percent) for x, y in zip(_sets(a, width), _sets(b, width))], pa.bool_())
 
     return F.arrow_udf(similar, "boolean")(a, b)
 
 
-def _similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the similarity."""
     slim = nodes.select("node", "size", "bitmap")
     one = slim.toDF("a", "size_a", "bitmap_a")
     two = slim.toDF("b", "size_b", "bitmap_b")
     likely = pairs.join(one, "a").join(two, "b").where(_may_reach(F.col("bitmap_a"), F.col("bitmap_b"), F.col("size_a"), F.col("size_b"), percent))
-    sets = nodes.select("node", "members")
-    full = likely.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return materialize(full.where(_reaches(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"), "linked")
+    texts = nodes.select("node", "text")
+    full = likely.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return materialize(full.where(_reaches(F.col("text_a"), F.col("text_b"), percent, width)).select("a", "b"), "linked")
 
 
 def _possible(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -212,7 +222,7 @@ def _with_partners(percent: int) -> Callable[[pa.Table], pa.Table]:
     return partners
 
 
-def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+def _joining_links(percent: int, width: int) -> Callable[[pa.Table], pa.Table]:
     """Links between members of a block, and of these only the ones that join two components.
 
     So a block never gives more links than it has members, however many are similar.
@@ -220,7 +230,7 @@ def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
 
     def links(tile: pa.Table) -> pa.Table:
         node, label = tile.column("node").to_pylist(), tile.column("label").to_pylist()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("members")]
+        sets = [*_sets(tile.column("text").combine_chunks(), width)]
         groups, found = _Groups(label), []
         for possible in _possible(tile, percent):
             for one, two in zip(*map(np.ndarray.tolist, possible)):
@@ -251,11 +261,11 @@ def _blocks(apart: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.join(nodes.select("node", "bitmap"), "node").select(*BLOCK, "part", "node", "size", "label", "bitmap")
 
 
-def _remaining_links(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _remaining_links(apart: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
     """Compare all members of each tile that are still in different components, by their sets where bitmaps leave it open."""
     full = _blocks(apart, nodes)
     open_ = materialize(full.groupBy(*BLOCK).applyInArrow(_with_partners(percent), full.schema), "open")
-    return open_.join(nodes.select("node", "members"), "node").groupBy(*BLOCK).applyInArrow(_joining_links(percent), "a binary, b binary")
+    return open_.join(nodes.select("node", "text"), "node").groupBy(*BLOCK).applyInArrow(_joining_links(percent, width), "a binary, b binary")
 
 
 def _apart(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -274,16 +284,16 @@ def _apart(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _store_nodes(nodes: DataFrame) -> str:
-    """Write the nodes in buckets by ``node`` under a new table name: later joins then move the pairs, not the sets."""
+    """Write the nodes in buckets by ``node`` under a new table name: later joins then move the pairs, not the texts."""
     spark = nodes.sparkSession
     name = f"eventlane_nodes_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes.write.format("parquet").option("path", new_work_dir(spark, "nodes")).bucketBy(buckets, "node").saveAsTable(name)
+    nodes.write.format("parquet").option("compression", "zstd").option("path", new_work_dir(spark, "nodes")).bucketBy(buckets, "node").saveAsTable(name)
     return name
 
 
-def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
-    """Components of the similar sets among ``nodes`` (node, size, lead, bitmap, members): ``node``, ``label``."""
+def link_sets(nodes: DataFrame, percent: int = SIMILARITY, width: int = WIDTH) -> DataFrame:
+    """Components of the similar sets among ``nodes`` (node, size, lead, bitmap, text): ``node``, ``label``."""
     # Similar sets are in one band of sizes or in neighbouring ones, and so share a tile.
     band = F.floor(F.log("size") / math.log(100 / percent)).cast("int")
     leads = nodes.select("node", "size", band.alias("own"), F.explode("lead").alias("token"))
@@ -303,13 +313,13 @@ def link_sets(nodes: DataFrame, percent: int = SIMILARITY) -> DataFrame:
             # By now few texts have a partner left; the bitmaps tell the likely ones.
             pairs = _blocks(apart, nodes).groupBy(*BLOCK).applyInArrow(_likeliest_pairs(percent), "a binary, b binary")
         pairs = materialize(pairs.distinct(), "pairs")
-        found = _similar_pairs(pairs, nodes, percent)
+        found = _similar_pairs(pairs, nodes, percent, width)
         if found.isEmpty():
             continue
         links = found if links is None else links.union(found)
         labels = components(links)
         apart = materialize(_apart(apart.drop("label"), labels), "apart")
-    last = materialize(_remaining_links(apart, nodes, percent), "linked")
+    last = materialize(_remaining_links(apart, nodes, percent, width), "linked")
     if not last.isEmpty():
         labels = components(last if links is None else links.union(last))
     return labels if labels is not None else nodes.sparkSession.createDataFrame([], "node binary, label binary")
@@ -325,14 +335,14 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
     shared = sketch.build(rows.select("text"), lambda batch: (h for _, h, _ in shingle_sets(batch.column("text"), width)), DEPTH)
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, size long, set_name binary, lead array<long>, bitmap binary, members binary"
+    schema = f"id {kind}, size long, set_name binary, lead array<long>, bitmap binary, text string"
     profiles = materialize(rows.mapInArrow(lambda batches: _profile(batches, width, percent, shared.value), schema), "profiles")
     shared.destroy()
 
     equal = profiles.where("set_name is not null").groupBy("set_name").agg(F.min("id").alias("least"))
-    leading = profiles.where("lead is not null").select(F.col("set_name").alias("node"), "size", "lead", "bitmap", "members")
+    leading = profiles.where("lead is not null").select(F.col("set_name").alias("node"), "size", "lead", "bitmap", "text")
     stored = _store_nodes(leading.dropDuplicates(["node"]))
-    labels = link_sets(df.sparkSession.table(stored), percent)
+    labels = link_sets(df.sparkSession.table(stored), percent, width)
     # The labels are written by now; only the table's name goes.
     df.sparkSession.sql(f"DROP TABLE {stored}")
     grouped = equal.join(labels, equal.set_name == labels.node, "left").select("set_name", "least", F.coalesce("label", "set_name").alias("label"))

@@ -34,6 +34,21 @@ def cells(keys: np.ndarray, depth: int) -> list[np.ndarray]:
     return [((keys >> np.uint64(32 * (row % 2)) & np.uint64(0xFFFFFFFF)) % np.uint64(width)).astype(np.uint32) + np.uint32(row * width) for row in range(depth)]
 
 
+def _pack(cell: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted cells of a block as gaps with their counts, all first bytes before all second ones.
+
+    Gaps and counts are small, so most bytes are equal ones in a row, and the shuffle's compression removes them.
+    """
+    gaps = np.diff(cell % np.uint32(BLOCK), prepend=np.uint32(0))
+    packed = gaps | np.minimum(counts, _MOST).astype(np.uint32) << np.uint32(20)
+    return packed.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(raw: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(packed % np.uint32(BLOCK)), packed >> np.uint32(20)
+
+
 def _packed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     found = np.concatenate(held)
     found.sort()
@@ -41,8 +56,7 @@ def _packed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     full = np.flatnonzero(np.diff(edges))
     packed = []
     for block in full:
-        cell, counts = np.unique(found[edges[block] : edges[block + 1]], return_counts=True)
-        packed.append((cell % np.uint32(BLOCK) | np.minimum(counts, _MOST).astype(np.uint32) << np.uint32(20)).tobytes())
+        packed.append(_pack(*np.unique(found[edges[block] : edges[block + 1]], return_counts=True)))
     yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(packed, pa.binary())], ["block", "cells"])
 
 
@@ -50,8 +64,8 @@ def _merge(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Itera
     total = np.zeros(BLOCK, np.int64)
     for part in parts:
         for raw in part.column("cells"):
-            packed = np.frombuffer(raw.as_buffer(), np.uint32)
-            total[packed % np.uint32(BLOCK)] += packed >> np.uint32(20)
+            cell, counts = _unpack(raw.as_buffer())
+            total[cell] += counts
     bits = np.concatenate([np.packbits(total > 1), np.packbits(total > OFTEN)])
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits.tobytes()])], ["block", "bits"])
 
