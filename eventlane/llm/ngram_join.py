@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +94,7 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits:
                 bitmap[own % np.uint64(BITMAP_BITS)] = True
                 rows.append((size, name, lead_tokens.view(np.int64), np.packbits(bitmap).tobytes()))
             size, name, lead, bitmap = zip(*rows)
-            partnered = pa.array([bits is not None for bits in bitmap])
+            partnered = pa.array([None if bits is None else at for at, bits in enumerate(bitmap, first)], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(first, len(rows)),
@@ -103,7 +102,7 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int, percent: int, bits:
                     pa.array(name, pa.binary()),
                     pa.array(lead, pa.list_(pa.int64())),
                     pa.array(bitmap, pa.binary()),
-                    pc.if_else(partnered, batch.column("text").slice(first, len(rows)), pa.scalar(None, batch.column("text").type)),
+                    batch.column("text").take(partnered),
                 ],
                 ["id", "size", "set_name", "lead", "bitmap", "text"],
             )
