@@ -9,10 +9,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from eventlane.llm import bpe, decontaminate, language, main_text, ngram_join, pii, quality, repeats, sharding, url_filter
+from eventlane.llm import bpe, decontaminate, language, main_text, ngram_join, pii, quality, repeats, sharding, sketch, url_filter
 
 WORD = re.compile(r"[^ \t-\r]+")
 ODD = [None, "", " \n\t", "one", "a b c d", "x" * 5000, "a " * 200, "é ß 日本 😀 don't\r\n\n 12,5"]
@@ -188,6 +189,23 @@ def test_a_class_name_does_not_hide_most_of_the_text(spark, tag):
     assert main_texts(spark, page)[4] == main_texts(spark, page, 1)[0].replace("0", "4") == "A longer article 4"
 
 
+def test_every_text_of_a_large_batch_keeps_its_own_row():
+    texts = [None, prose(1, 60_000), "", prose(2, 10), prose(3, 60_000), prose(4, 10)]
+    batch = pa.RecordBatch.from_pydict({"id": [*range(6)], "text": pa.array(texts, pa.string())})
+    for bits, kept in ((255, [None, texts[1], None, *texts[3:]]), (0, [None] * 6)):
+        parts = [*ngram_join._profile(iter([batch]), 5, 80, np.full((2, sketch.CELLS // 8), bits, np.uint8))]
+        assert len(parts) > 1
+        assert pa.Table.from_batches(parts).select(["id", "text"]).to_pydict() == {"id": [*range(6)], "text": kept}
+
+
+def test_parts_of_the_sketch_come_back_as_they_were():
+    rng = np.random.default_rng(5)
+    cell = np.unique(rng.integers(0, sketch.BLOCK, 5000, dtype=np.uint32))
+    counts = rng.integers(1, 4000, len(cell))
+    found = sketch._unpack(pa.py_buffer(sketch._pack(cell + np.uint32(3 * sketch.BLOCK), counts)))
+    assert (found[0] == cell).all() and (found[1] == counts).all()
+
+
 def test_text_that_articles_share_stays(spark):
     page = "<body><{tag}><h1>Weekly report</h1><p>Issue {n}</p><p>Contact the desk.</p></{tag}>"
     for tag, count in (("div", 2), ("article", 2), ("article", 30)):
