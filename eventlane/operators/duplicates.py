@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.functions import content_id
+from eventlane.session import materialize
 
 
 def nulls_last_key(columns: list[str]) -> Column:
@@ -56,12 +57,15 @@ def flag_id_collisions(
     next to each other in that order, so the flagged rows are exactly the first
     row of every distinct content except the smallest content.  That is found
     with two aggregations instead of an ordered window per key.  Null keys are
-    never flagged.
+    never flagged.  Only rows whose key occurs more than once are compared.
     """
     content = nulls_last_key(compared)
     order = F.struct(*[F.col(c) for c in tiebreak])
-    keyed = rows.where(F.col(key).isNotNull())
-    heads = keyed.groupBy(*group, key, content.alias("_c")).agg(F.min(order).alias("_first"))
+    keyed = rows.where(F.col(key).isNotNull()).select(*dict.fromkeys([*group, key, *compared, *tiebreak]))
+    repeated = keyed.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
+    # Written once, since both aggregations read them.
+    shared = materialize(keyed.join(repeated, [*group, key], "left_semi"), "shared-ids")
+    heads = shared.groupBy(*group, key, content.alias("_c")).agg(F.min(order).alias("_first"))
     smallest = heads.groupBy(*group, key).agg(F.min("_c").alias("_min_c"), F.count(F.lit(1)).alias("_n"))
     flagged = (
         heads.join(smallest.where(F.col("_n") >= 2), [*group, key])

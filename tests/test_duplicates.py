@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from eventlane.operators import duplicates
 from eventlane.operators.constraints import check_columns, split_valid
 from eventlane.operators.duplicates import (
     drop_true_duplicates,
@@ -83,3 +84,12 @@ def test_split_valid_quarantines_every_row_of_a_repeated_id(spark):
     valid, bad = split_valid(df, ["id", "v"], "id")
     assert [r["id"] for r in valid.collect()] == ["c"]
     assert sorted((r["id"], r["reason"]) for r in bad.collect()) == [("a", "repeated_id"), ("a", "repeated_id"), ("b", "null")]
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(duplicates, "materialize", lambda rows, purpose: compared.append(rows) or rows)
+    df = spark.createDataFrame([("a", "1", 1), ("a", "2", 2), ("b", "1", 3), (None, "1", 4), (None, "2", 5)], "id string, v string, line_no int")
+    out = flag_id_collisions(df, ["v"], ["line_no"], [], "id", "collision")
+    assert {r.line_no for r in out.collect() if r.collision} == {2}
+    assert sorted(r.line_no for r in compared[0].collect()) == [1, 2]
