@@ -93,3 +93,11 @@ def test_only_rows_of_repeated_ids_are_compared(spark, monkeypatch):
     out = flag_id_collisions(df, ["v"], ["line_no"], [], "id", "collision")
     assert {r.line_no for r in out.collect() if r.collision} == {2}
     assert sorted(r.line_no for r in compared[0].collect()) == [1, 2]
+
+
+def test_a_large_batch_stays_where_it_is_when_few_ids_repeat(spark):
+    batch = spark.range(2_000_000).select(F.greatest("id", F.lit(1)).cast("string").alias("id"), F.lit("x").alias("v"))
+    valid, bad = split_valid(batch, ["id", "v"], "id")
+    for part, rows in ((valid, 1_999_998), (bad, 2)):
+        assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+        assert part.count() == rows
