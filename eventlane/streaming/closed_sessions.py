@@ -6,7 +6,10 @@ by more than the gap, the session is closed.  Each user's state holds the open
 sessions alone, and a timer for the first that may close.
 
 Lines are first joined into stretches where they are read, so that even a very
-busy user sends few rows to the task that holds its state.
+busy user sends few rows to the task that holds its state.  Micro-batches only put
+their stretches aside; the state takes them all at once at the end of a run, so its
+cost does not grow with the number of batches.  Stretches that were taken are kept;
+retention is left to the storage's lifecycle rules.
 """
 
 from __future__ import annotations
@@ -70,8 +73,12 @@ def _combine(gap: int):
     return combine
 
 
-def _close(gap: int):
-    """Keep a user's open sessions as state, and emit those that the watermark has passed."""
+def _close(gap: int, until: int):
+    """Keep a user's open sessions as state, and emit those that end more than the gap before ``until``.
+
+    ``until`` is where the watermark stands after all lines at hand, to the microsecond.  The watermark itself
+    counts in milliseconds and is rounded up: it only wakes users without new lines.
+    """
 
     def close(key: tuple[str | None], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if key[0] is None:
@@ -80,15 +87,13 @@ def _close(gap: int):
         for part in parts:
             known += zip(part["first"].tolist(), part["last"].tolist(), part["lines"].tolist())
         sessions = join_stretches(known, gap)
-        # Timers and the watermark count in milliseconds.
-        passed = state.getCurrentWatermarkMs()
-        still_open = [s for s in sessions if (s[1] + gap) // 1000 >= passed]
+        still_open = [s for s in sessions if s[1] + gap >= until]
         if still_open:
             state.update(tuple(map(list, zip(*still_open))))
-            state.setTimeoutTimestamp(min(s[1] + gap for s in still_open) // 1000)
+            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), min(s[1] + gap for s in still_open) // 1000))
         elif state.exists:
             state.remove()
-        closed = [(key[0], *s) for s in sessions if (s[1] + gap) // 1000 < passed]
+        closed = [(key[0], *s) for s in sessions if s[1] + gap < until]
         if closed:
             yield pd.DataFrame(closed, columns=["email", "first", "last", "lines"])
 
@@ -127,26 +132,41 @@ def stream_closed_sessions(
     usable = F.col("event_time").isNotNull() & F.col("email").isNotNull()
     late = F.unix_micros("arrived_at") - at > lateness // micro
 
-    stretches = timed.select("email", "arrived_at", at.alias("at"), F.coalesce(usable & ~late, F.lit(False)).alias("counts"))
-    closed = (
-        stretches.mapInArrow(_combine(gap // micro), STRETCHES)
-        .withWatermark("arrived_at", f"{lateness // dt.timedelta(milliseconds=1)} milliseconds")
-        .groupBy("email")
-        .applyInPandasWithState(
-            _close(gap // micro),
-            "email string, first long, last long, lines long",
-            "first array<long>, last array<long>, lines array<long>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select(
-            "email",
-            F.timestamp_add("MICROSECOND", F.col("first"), epoch).alias("session_start"),
-            F.timestamp_add("MICROSECOND", F.col("last"), epoch).alias("session_end"),
-            F.col("lines").alias("event_count"),
-        )
-    )
-    for name, stream in {"sessions": closed, "late": timed.where(usable & late)}.items():
+    def run(name: str, stream: DataFrame) -> None:
         writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/{name}")
         writer.trigger(availableNow=True).start(f"{output}/{name}").awaitTermination()
+
+    def settle() -> None:
+        """Take every stretch put aside into the state, and emit the sessions that this closes."""
+        arrived = _read(spark, f"{output}/stretches", STRETCHES).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+        if arrived is None:  # no line has ever arrived
+            return
+        closed = (
+            spark.readStream.schema(STRETCHES)
+            .parquet(f"{output}/stretches")
+            .withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL '0.001' SECOND"))
+            .withWatermark("arrived_at", f"{lateness // dt.timedelta(milliseconds=1)} milliseconds")
+            .groupBy("email")
+            .applyInPandasWithState(
+                _close(gap // micro, arrived - lateness // micro),
+                "email string, first long, last long, lines long",
+                "first array<long>, last array<long>, lines array<long>",
+                "append",
+                GroupStateTimeout.EventTimeTimeout,
+            )
+            .select(
+                "email",
+                F.timestamp_add("MICROSECOND", F.col("first"), epoch).alias("session_start"),
+                F.timestamp_add("MICROSECOND", F.col("last"), epoch).alias("session_end"),
+                F.col("lines").alias("event_count"),
+            )
+        )
+        run("sessions", closed)
+
+    # What a stopped run put aside is settled before new lines come, so that no session closes ahead of its lines.
+    settle()
+    stretches = timed.select("email", "arrived_at", at.alias("at"), F.coalesce(usable & ~late, F.lit(False)).alias("counts"))
+    run("stretches", stretches.mapInArrow(_combine(gap // micro), STRETCHES))
+    run("late", timed.where(usable & late))
+    settle()
     return _read(spark, f"{output}/sessions", SESSIONS)
