@@ -228,11 +228,15 @@ def uri_pagerank(
     between steps.  Several steps therefore run as one lazy plan (one Spark
     job); the result of each block is written to the shared folder, which cuts
     lineage.  Iteration stops when a block changes the ranks by less than
-    ``tolerance`` in L1.
+    ``tolerance`` in L1.  Edges and ranks meet where their pages are dealt to:
+    broadcast, the ranks would pass through the driver in every step.
     """
     spark = events.sparkSession
-    edges = navigation_transitions(events).select(
-        F.col("from_uri").alias("src"), F.col("to_uri").alias("dst"), F.col("transition_count").alias("w")
+    edges = materialize(
+        navigation_transitions(events).select(
+            F.col("from_uri").alias("src"), F.col("to_uri").alias("dst"), F.col("transition_count").alias("w")
+        ),
+        "pagerank-edges",
     )
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     nodes = materialize(
@@ -277,7 +281,7 @@ def uri_pagerank(
         before = ranks
         for _ in range(steps_per_job):
             flows = graph.join(
-                ranks.select(F.col("uri").alias("src"), F.col("v").alias("src_v"), "pr"), ["src", "src_v"]
+                ranks.select(F.col("uri").alias("src"), F.col("v").alias("src_v"), "pr").hint("shuffle_hash"), ["src", "src_v"]
             ).select(F.col("dst").alias("uri"), F.col("dst_v").alias("v"), (F.lit(damping) * F.col("pr") * F.col("p")).alias("c"))
             ranks = flows.unionByName(teleport).groupBy("uri", "v").agg(F.sum("c").alias("pr"))
         ranks = materialize(ranks, "pagerank-ranks")

@@ -103,6 +103,21 @@ def test_pagerank_equals_dense_power_iteration(spark, events):
     assert max(abs(got[u] - v[ix[u]]) / v[ix[u]] for u in nodes) < 1e-6
 
 
+def test_pagerank_does_not_send_ranks_through_the_driver(spark, monkeypatch):
+    moves, materialize = [], navigation.materialize
+
+    def planned(df, purpose):
+        if purpose == "pagerank-ranks":
+            moves.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(navigation, "materialize", planned)
+    rows = [(f"{n}", "u@x.test", uri) for n, uri in enumerate("abacab")]  # made up for the test
+    visits = spark.createDataFrame(rows, "id string, email string, uri string").withColumn("timestamp", F.lit("2024-01-01").cast("timestamp_ntz"))
+    assert navigation.uri_pagerank(visits).count() == 3
+    assert moves and not any("Broadcast" in plan for plan in moves)
+
+
 def test_user_segments_cover_every_user_once(events):
     seg = models.user_segments(events, k=4, seed=3)
     rows = seg.collect()
