@@ -4,14 +4,15 @@ Two kinds of repeats occur in delivered files: exact copies of a line, and
 different lines that share an event id.  Copies are dropped; colliding ids
 are re-keyed so that every row keeps its data and the batch gets unique ids.
 
-All operators are aggregations and joins rather than windows over an id, so a
+The audits are aggregations and joins rather than windows over an id, so a
 single id (or the null id) with very many rows is combined map-side instead of
-landing in one task.
+landing in one task.  Re-keying compares the rows of an id in a window, after
+exact copies are gone, since joining them back would move every row again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlane.functions import content_id
@@ -97,22 +98,18 @@ def rekey_id_collisions(
     Run after ``drop_true_duplicates``: rows sharing a non-null ``key`` within
     ``group`` then all differ.  The row first in ``ordered`` (nulls last) keeps
     the key; the others get ``new_key`` (default: ``content_id`` of
-    ``ordered``).  The row count never changes.  Only keys that actually
-    collide are joined back, so the join side is small and, when its measured
-    size allows, broadcast by adaptive execution.
+    ``ordered``).  The row count never changes.  Whole rows move once to be
+    compared, and not at all when they already lie together by ``key``.
     """
     group = group or []
     new_key = new_key if new_key is not None else content_id(ordered)
-    keyed = rows.where(F.col(key).isNotNull())
-    # Only ids are counted; whole rows are compared for the few that repeat.
-    repeated = keyed.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    colliding = (
-        keyed.join(repeated, [*group, key], "left_semi").groupBy(*group, key).agg(F.min(nulls_last_key(ordered)).alias("_min_c"))
-    )
-    joined = rows.join(colliding, [*group, key], "left")
-    is_new = F.col("_min_c").isNotNull() & (nulls_last_key(ordered) != F.col("_min_c"))
-    out = joined.withColumn("_new", is_new)
+    content = nulls_last_key(ordered)
+    # Null keys never collide; dealt by content, they don't meet in one task.
+    apart = F.when(F.col(key).isNull(), F.xxhash64(*ordered))
+    smallest = F.min(content).over(Window.partitionBy(*group, key, apart))
+    is_new = F.col(key).isNotNull() & (content != smallest)
+    out = rows.withColumn("_new", is_new)
     out = out.withColumn(key, F.when(F.col("_new"), new_key).otherwise(F.col(key)))
     if flag:
         out = out.withColumn(flag, F.col("_new"))
-    return out.drop("_min_c", "_new").select(*rows.columns, *([flag] if flag else []))
+    return out.select(*rows.columns, *([flag] if flag else []))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.functions import company_from_email, month_index, parse_timestamp
-from eventlane.operators.constraints import invalid_rows, split_valid
+from eventlane.operators.constraints import column_violations, invalid_rows, split_valid
 from eventlane.operators.duplicates import drop_true_duplicates, rekey_id_collisions
 from eventlane.schema import KEY, STAGED_COLUMNS, TARGET_COLUMNS
 from eventlane.session import materialize
@@ -61,13 +61,18 @@ def clean_lines(
     (and within each ``load_cols`` group, when one line set feeds several
     loads) only.  The period and ``load_cols`` columns are kept.
     """
-    parsed = parse_lines(lines, strict, load_cols, layout)
-    in_month = parsed.where(
-        (F.year("timestamp") == F.col("period_year")) & (F.month("timestamp") == F.col("period_month"))
-    )
-    # Finding colliding ids needs the rows more than once; the files are read and parsed only once.
-    deduped = materialize(drop_true_duplicates(in_month), "distinct-lines")
-    return rekey_id_collisions(deduped, STAGED_COLUMNS, group=[*load_cols, *PERIOD], key=KEY, flag=flag)
+    rows = own_month(parse_lines(lines, strict, load_cols, layout))
+    # Dealt out by id once, rows lie where copies are dropped and where ids are compared.  Null ids are many alike: they are dealt by content.
+    dealt = rows.withColumn("_apart", F.when(F.col(KEY).isNull(), F.xxhash64(*STAGED_COLUMNS))).repartition(KEY, "_apart")
+    group = [*load_cols, *PERIOD, "_apart"]
+    clean = rekey_id_collisions(drop_true_duplicates(dealt), STAGED_COLUMNS, group=group, key=KEY, flag=flag)
+    # Checks and loads read the batch several times; the files are read and parsed only once.
+    return materialize(clean.drop("_apart"), "clean-lines")
+
+
+def own_month(rows: DataFrame) -> DataFrame:
+    """The rows whose event falls in the month of their file."""
+    return rows.where((F.year("timestamp") == F.col("period_year")) & (F.month("timestamp") == F.col("period_month")))
 
 
 def month_files(files: DataFrame, year: int, month: int) -> DataFrame:
@@ -242,6 +247,17 @@ def latest_row_per_id(valid: DataFrame, rank: str) -> DataFrame:
     )
 
 
+def _quarantine_root(target: TargetTable, root: str | None) -> str:
+    """Rejected rows are always recorded, beside the target where no folder is named."""
+    return (root or f"{target.location}-quarantine").rstrip("/")
+
+
+def _record_by_load(bad: DataFrame, target: TargetTable, quarantine_root: str | None, group: list[str]) -> None:
+    """Each of a month's loads brings other files, so each keeps its own record of rejected rows."""
+    root = f"{_quarantine_root(target, quarantine_root)}-by-load"
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*group).parquet(root)
+
+
 def apply_period_loads(
     lines: DataFrame,
     load_rank: DataFrame,
@@ -261,20 +277,55 @@ def apply_period_loads(
     column that tells those loads apart; ``load_rank`` is then keyed by it too.
     """
     group = [*load_cols, *PERIOD]
-    batch = materialize(clean_lines(lines, load_cols=tuple(load_cols)), "clean-batch")
+    batch = clean_lines(lines, load_cols=tuple(load_cols))
     valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=group)
-    # Rejected rows are always recorded, beside the target where no folder is named.
-    quarantine = (quarantine_root or f"{target.location}-quarantine").rstrip("/")
     if load_cols:
-        # Each of a month's loads brings other files, so each keeps its own record.
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*group).parquet(f"{quarantine}-by-load")
+        _record_by_load(bad, target, quarantine_root, group)
     else:
-        replace_quarantine(bad, load_rank, quarantine)
+        replace_quarantine(bad, load_rank, _quarantine_root(target, quarantine_root))
     ranked = valid.join(load_rank, group)
     target.upsert(latest_row_per_id(ranked, "load_rank"))
     return target.read()
 
 
+def apply_repeated_loads(
+    lines: DataFrame, loads: DataFrame, target: TargetTable, quarantine_root: str | None, load_cols: tuple[str, ...]
+) -> DataFrame:
+    """Like ``apply_period_loads`` where a file belongs to many loads of its month, without cleaning its lines for each of them.
+
+    ``lines`` are landed lines with their ``file_id``; ``loads`` has a row for each file and load,
+    with the period, ``load_cols`` and ``load_rank``.  A valid row that is the only one of its id in the
+    month, in whichever files, is the same in every load that has it: only its last
+    load matters.  The others (several contents of an id, and invalid rows) are judged load by load.
+    """
+    group = [*load_cols, *PERIOD]
+    last = loads.groupBy("file_id", *PERIOD).agg(F.max("load_rank").alias("load_rank"))
+    typed = own_month(parse_lines(lines.join(last, "file_id"), keep=("load_rank",)))
+    contents = materialize(typed.groupBy(*PERIOD, *STAGED_COLUMNS).agg(F.max("load_rank").alias("load_rank")), "contents")
+    invalid = F.size(column_violations(STAGED_COLUMNS)) > 0
+    disputed = materialize(
+        contents.where(F.col(KEY).isNotNull()).groupBy(*PERIOD, KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").drop("_n"),
+        "disputed-ids",
+    )
+    while True:
+        marked = lines.join(last.drop("load_rank"), "file_id").join(disputed.withColumn("_disputed", F.lit(True)), [*PERIOD, KEY], "left")
+        checked = marked.withColumn("company", company_from_email("email"))
+        judged = checked.where(F.col("_disputed").isNotNull() | invalid).drop("_disputed", "company")
+        batch = clean_lines(judged.join(loads, ["file_id", *PERIOD]), load_cols=load_cols)
+        settled = contents.where(~invalid).join(disputed, [*PERIOD, KEY], "left_anti")
+        # A new id may equal a settled one, whose loads then have to be looked at too.
+        met = materialize(settled.select(*PERIOD, KEY).join(batch.select(*PERIOD, KEY).distinct(), [*PERIOD, KEY], "left_semi"), "met-ids")
+        if met.isEmpty():
+            break
+        disputed = disputed.unionByName(met)
+    valid, bad = split_valid(batch, STAGED_COLUMNS, KEY, group=group)
+    _record_by_load(bad, target, quarantine_root, group)
+    ranked = valid.join(loads.select(*group, "load_rank").distinct(), group)
+    columns = [*TARGET_COLUMNS, "load_rank"]
+    target.upsert(latest_row_per_id(settled.select(*columns).unionByName(ranked.select(*columns)), "load_rank"))
+    return target.read()
+
+
 def backfill_months(
     spark: SparkSession,
     landing_root: str,

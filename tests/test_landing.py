@@ -93,3 +93,13 @@ def test_a_month_is_cleaned_in_one_read_of_its_files(spark, landing):
     plan = monthly.clean_lines(lines)._jdf.queryExecution().executedPlan().toString()
     # What is left to do starts from the parsed, distinct rows.
     assert "Format: CSV" not in plan and "Format: Parquet" in plan
+
+
+def test_cleaning_moves_whole_rows_once(spark, monkeypatch):
+    plans, materialize = [], monthly.materialize
+    monkeypatch.setattr(monthly, "materialize", lambda df, what: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df, what))
+    # Made up for the test.
+    rows = [(2024, 3, key, "2024-03-05T10:00:00", "u@x.test", "France", "/a", action, "t") for key, action in (("a", "x"), ("a", "y"), ("b", "x"), ("b", "x"))]
+    lines = spark.createDataFrame(rows, "period_year int, period_month int, id string, timestamp string, email string, country string, uri string, action string, tags string")
+    assert monthly.clean_lines(lines).select("id").distinct().count() == 3
+    assert [plan.count("Exchange ") for plan in plans] == [1]
